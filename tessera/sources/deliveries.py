@@ -124,7 +124,7 @@ def available_periods(
     )
     periods = expected_periods(spark, years, d_types)
     return (
-        periods.join(F.broadcast(per_file), "source_file", "left")
+        periods.join(broadcast_if_small(per_file), "source_file", "left")
         .select(
             "year",
             "quarter",
