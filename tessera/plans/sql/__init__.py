@@ -2,7 +2,8 @@
 
 Each ``<query>.sql`` file is one statement over views named after the input
 tables. A first line ``-- uses: a b`` prepends the shared fragments ``a.sql``
-and ``b.sql`` (common table expressions), in that order.
+and ``b.sql`` (common table expressions), in that order; a later line
+``-- uses-inline: c`` is replaced by fragment ``c.sql`` in place.
 """
 
 from __future__ import annotations
@@ -18,10 +19,18 @@ def query_sql(name: str) -> str:
     """The full SQL statement of query ``name``, shared fragments included."""
     body = _text(name)
     first, _, rest = body.partition("\n")
+    parts = []
     if first.startswith("-- uses:"):
         parts = [_text(f) for f in first[len("-- uses:") :].split()]
-        return "\n".join(parts + [rest])
-    return body
+    else:
+        rest = body
+    lines = []
+    for line in rest.splitlines():
+        if line.startswith("-- uses-inline:"):
+            lines.extend(_text(f) for f in line[len("-- uses-inline:") :].split())
+        else:
+            lines.append(line)
+    return "\n".join(parts + lines)
 
 
 def available() -> list[str]:

@@ -1,19 +1,2 @@
--- uses: current_tiles annual_cte annual_points_cte pip_cte
-, located AS (
-    SELECT a.*, b.name_en AS country
-    FROM annual a JOIN assigned s ON a.quadkey = s.quadkey JOIN boundaries b ON b.feature_id = s.feature_id
-),
-agg AS (
-    SELECT country, year, d_type,
-        sum(CASE WHEN avg_d_kbps IS NOT NULL THEN avg_d_kbps * tests END) AS svt,
-        sum(tests) AS st,
-        sum(CASE WHEN avg_d_kbps IS NOT NULL THEN avg_d_kbps * coalesce(pop_2020, 0) END) AS svp,
-        sum(coalesce(pop_2020, 0)) AS sp
-    FROM located GROUP BY ALL
-)
-SELECT country,
-    round_even(coalesce(svt, 0) / nullif(st, 0) / 1000 * 10, 0) / 10 AS avg_d_mbps,
-    round_even(coalesce(svp, 0) / nullif(sp, 0) / 1000 * 10, 0) / 10 AS avg_d_mbps_w,
-    round_even(st / 1000 * 10, 0) / 10 AS k_tests,
-    year, d_type
-FROM agg
+-- uses: current_tiles annual_cte annual_points_cte pip_cte located_cte summary_agg_cte
+SELECT * FROM built_summary
