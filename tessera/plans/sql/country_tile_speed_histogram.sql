@@ -15,5 +15,4 @@ SELECT g.country, g.year, g.d_type, CAST(g.bin AS INT) AS bin, g.bin_lo, g.bin_h
 FROM grid g
 LEFT JOIN vals v ON v.country = g.country AND v.year = g.year AND v.d_type = g.d_type
     AND v.v >= g.bin_lo AND (v.v < g.bin_hi OR g.bin = 20)
-    AND (g.bin = 1 OR v.v >= g.bin_lo)
 GROUP BY ALL
