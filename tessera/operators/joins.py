@@ -10,6 +10,7 @@ beyond the limit.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,16 @@ DEFAULT_BROADCAST_ROWS = 500_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count runs ``df`` once; callers pass small aggregates, whose scan is
-    column-pruned, so the check is cheap next to the join it protects.
+    ``df`` is persisted while it is counted, so the join that follows reads
+    the counted rows instead of computing them again; a side that turns out
+    too large is released and joined with a shuffle instead. Callers pass
+    small aggregates whose scans are column-pruned, so the check is cheap next
+    to the join it protects. A lost executor only loses cached blocks, which
+    Spark recomputes from the plan.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

@@ -78,30 +78,38 @@ def band_index(lat: Column, band_height: float) -> Column:
     return F.floor(lat / F.lit(band_height)).cast("bigint")
 
 
-def edge_bands(boundaries: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+def edge_bands(
+    boundaries: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The broadcast side of the join: one row per (feature_id, band).
 
     ``rings`` holds, for every ring with an edge in the band, its polygon and
     ring positions and those edges; ``min_x`` .. ``max_y`` bound the edges.
+    Feature attributes named in ``carry`` ride along, so callers need no
+    second join to name the features. Built with a single aggregation; the
+    per-ring grouping is done inside each row.
     """
-    edges = boundary_edges(boundaries)
+    edges = boundary_edges(boundaries.select("feature_id", "geometry"))
     lo = band_index(F.least("y1", "y2"), band_height)
     hi = band_index(F.greatest("y1", "y2"), band_height)
     banded = edges.select("*", F.explode(F.sequence(lo, hi)).alias("band"))
-    per_ring = banded.groupBy("feature_id", "band", "polygon", "ring").agg(
-        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
+    per_band = banded.groupBy("feature_id", "band").agg(
+        F.collect_list(F.struct("polygon", "ring", "x1", "y1", "x2", "y2")).alias("_edges"),
         F.min(F.least("x1", "x2")).alias("min_x"),
         F.max(F.greatest("x1", "x2")).alias("max_x"),
         F.min(F.least("y1", "y2")).alias("min_y"),
         F.max(F.greatest("y1", "y2")).alias("max_y"),
     )
-    return per_ring.groupBy("feature_id", "band").agg(
-        F.collect_list(F.struct("polygon", "ring", "edges")).alias("rings"),
-        F.min("min_x").alias("min_x"),
-        F.max("max_x").alias("max_x"),
-        F.min("min_y").alias("min_y"),
-        F.max("max_y").alias("max_y"),
+    rings = F.expr(
+        "transform(array_distinct(transform(_edges, e -> named_struct('polygon', e.polygon, 'ring', e.ring))), "
+        "r -> named_struct('polygon', r.polygon, 'ring', r.ring, 'edges', "
+        "transform(filter(_edges, e -> e.polygon = r.polygon AND e.ring = r.ring), "
+        "e -> named_struct('x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2))))"
     )
+    out = per_band.select("feature_id", "band", rings.alias("rings"), "min_x", "max_x", "min_y", "max_y")
+    if carry:
+        out = out.join(boundaries.select("feature_id", *carry), "feature_id", "inner")
+    return out
 
 
 # Ray casting towards +x. An edge is crossed when it straddles the point's
@@ -131,20 +139,10 @@ _CONTAINED = (
 )
 
 
-def assign_points(
-    points: DataFrame,
-    boundaries: DataFrame,
-    band_height: float = DEFAULT_BAND_HEIGHT,
-    lon: str = "lon",
-    lat: str = "lat",
-) -> DataFrame:
-    """Inner point-in-polygon join: one row per (point row, containing feature).
-
-    ``points`` keeps all its columns; ``feature_id`` is added. A point in
-    several (overlapping) features gets one row each; a point in none drops.
-    """
-    bands = edge_bands(boundaries, band_height).select(
+def _band_side(boundaries: DataFrame, band_height: float, carry: tuple[str, ...]) -> DataFrame:
+    bands = edge_bands(boundaries, band_height, carry).select(
         F.col("feature_id"),
+        *carry,
         F.col("band").alias("_band"),
         F.col("rings").alias("_rings"),
         F.col("min_x").alias("_min_x"),
@@ -152,22 +150,96 @@ def assign_points(
         F.col("min_y").alias("_min_y"),
         F.col("max_y").alias("_max_y"),
     )
-    bands = broadcast_if_small(bands)
-    pts = points.select(
+    return broadcast_if_small(bands)
+
+
+def _with_band(points: DataFrame, lon: str, lat: str, band_height: float) -> DataFrame:
+    return points.select(
         "*",
         F.col(lon).alias("_lon"),
         F.col(lat).alias("_lat"),
         band_index(F.col(lat), band_height).alias("_band"),
-    ).where(F.col("_lon").isNotNull() & F.col("_lat").isNotNull())
-    cond = (
+    )
+
+
+def _in_box() -> Column:
+    """The point lies inside the bounding box of the band's edges."""
+    return (
         (F.col("_lon") >= F.col("_min_x"))
         & (F.col("_lon") <= F.col("_max_x"))
         & (F.col("_lat") >= F.col("_min_y"))
         & (F.col("_lat") <= F.col("_max_y"))
     )
-    joined = pts.join(bands, "_band", "inner").where(cond)
+
+
+def assign_points(
+    points: DataFrame,
+    boundaries: DataFrame,
+    band_height: float = DEFAULT_BAND_HEIGHT,
+    lon: str = "lon",
+    lat: str = "lat",
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Inner point-in-polygon join: one row per (point row, containing feature).
+
+    ``points`` keeps all its columns; ``feature_id`` and the boundary columns
+    named in ``carry`` are added. A point in several (overlapping) features
+    gets one row each; a point in none drops. Every point row is tested on
+    its own, in a single pass over ``points`` with a broadcast band table, so
+    the input is never scanned twice.
+    """
+    bands = _band_side(boundaries, band_height, carry)
+    pts = _with_band(points, lon, lat, band_height).where(F.col("_lon").isNotNull() & F.col("_lat").isNotNull())
+    joined = pts.join(bands, "_band", "inner").where(_in_box())
     contained = joined.withColumn("_ring_state", F.expr(_RING_STATE)).where(F.expr(_CONTAINED))
-    return contained.select(*points.columns, "feature_id")
+    return contained.select(*points.columns, "feature_id", *carry)
+
+
+def _hits_per_point(
+    points: DataFrame, boundaries: DataFrame, keys: list[str], band_height: float, lon: str, lat: str,
+    carry: tuple[str, ...],
+) -> DataFrame:
+    """keys + ``_hits``: the containing features of each point (empty array for none)."""
+    bands = _band_side(boundaries, band_height, carry)
+    pts = _with_band(points.select(*keys, lon, lat), lon, lat, band_height)
+    joined = pts.join(bands, (pts["_band"] == bands["_band"]) & _in_box(), "left")
+    state = F.when(F.col("_rings").isNotNull(), F.expr(_CONTAINED.replace("_ring_state", "(" + _RING_STATE + ")")))
+    hit = F.struct(F.col("feature_id"), *[F.col(c) for c in carry])
+    return joined.groupBy(*keys).agg(F.collect_list(F.when(F.coalesce(state, F.lit(False)), hit)).alias("_hits"))
+
+
+def assign_points_left(
+    points: DataFrame,
+    boundaries: DataFrame,
+    keys: list[str],
+    band_height: float = DEFAULT_BAND_HEIGHT,
+    lon: str = "lon",
+    lat: str = "lat",
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Like :func:`assign_points`, but a point in no feature keeps one row with null feature.
+
+    ``keys`` identify a point row (they must be unique in ``points``); the
+    output has the key columns, ``feature_id`` and ``carry``. Candidates are
+    grouped per point (a shuffle of at most a few rows per point), so the
+    input is still read once.
+    """
+    grouped = _hits_per_point(points, boundaries, keys, band_height, lon, lat, carry)
+    out = grouped.select(*keys, F.explode_outer("_hits").alias("_hit"))
+    return out.select(*keys, "_hit.feature_id", *[f"_hit.{c}" for c in carry])
+
+
+def containing_feature_counts(
+    points: DataFrame,
+    boundaries: DataFrame,
+    keys: list[str],
+    band_height: float = DEFAULT_BAND_HEIGHT,
+    lon: str = "lon",
+    lat: str = "lat",
+) -> DataFrame:
+    """keys + ``features``: how many features contain each point (0 at sea, on borders)."""
+    grouped = _hits_per_point(points, boundaries, keys, band_height, lon, lat, ())
+    return grouped.select(*keys, F.size("_hits").alias("features"))
 
 
 def tile_points(tiles: DataFrame, anchor: str = "nw") -> DataFrame:
@@ -177,15 +249,35 @@ def tile_points(tiles: DataFrame, anchor: str = "nw") -> DataFrame:
     return keys.select("quadkey", x.alias("lon"), y.alias("lat"))
 
 
+def with_tile_point(tiles: DataFrame, anchor: str = "nw") -> DataFrame:
+    """``tiles`` with ``_tile_lon`` and ``_tile_lat``, the anchor point of each row's quadkey."""
+    x, y = quadkey_point("quadkey", anchor)
+    return tiles.withColumns({"_tile_lon": x, "_tile_lat": y})
+
+
 def assign_tiles(
-    tiles: DataFrame, boundaries: DataFrame, anchor: str = "nw", band_height: float = DEFAULT_BAND_HEIGHT
+    tiles: DataFrame,
+    boundaries: DataFrame,
+    anchor: str = "nw",
+    band_height: float = DEFAULT_BAND_HEIGHT,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(quadkey, feature_id) for every distinct quadkey of ``tiles`` and containing feature.
+    """(quadkey, feature_id, *carry) for every distinct quadkey of ``tiles`` and containing feature."""
+    located = assign_points(tile_points(tiles, anchor), boundaries, band_height, carry=carry)
+    return located.select("quadkey", "feature_id", *carry)
 
-    Each distinct tile is located once, however many years, types or rows it
-    has, and the small result is joined back to the tile rows by the caller.
-    """
-    return assign_points(tile_points(tiles, anchor), boundaries, band_height).select("quadkey", "feature_id")
+
+def locate_tile_rows(
+    tiles: DataFrame,
+    boundaries: DataFrame,
+    anchor: str = "nw",
+    band_height: float = DEFAULT_BAND_HEIGHT,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Every row of ``tiles`` with each feature containing its quadkey's anchor point."""
+    pts = with_tile_point(tiles, anchor)
+    out = assign_points(pts, boundaries, band_height, "_tile_lon", "_tile_lat", carry)
+    return out.drop("_tile_lon", "_tile_lat")
 
 
 def geometry_stats(boundaries: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import round_half_even, safe_divide
-from tessera.operators.joins import broadcast_if_small
-from tessera.operators.spatial import DEFAULT_BAND_HEIGHT, assign_tiles
+from tessera.operators.spatial import DEFAULT_BAND_HEIGHT, locate_tile_rows
 
 
 def feature_names(boundaries: DataFrame) -> DataFrame:
@@ -35,13 +34,12 @@ def locate_tiles(
 ) -> DataFrame:
     """Tile rows with ``feature_id``, ``country`` and ``region`` of every containing feature.
 
-    Each distinct quadkey is located once; the (quadkey, feature) pairs are
-    joined back to the tile rows on the quadkey. A tile in two features
-    appears twice; a tile in none drops out.
+    Every row is located in the same pass that reads it (a broadcast join
+    to the band table), so the tile plan is not evaluated twice. A tile in two
+    features appears twice; a tile in none drops out.
     """
-    assignment = assign_tiles(tiles, boundaries, anchor, band_height)
-    named = assignment.join(broadcast_if_small(feature_names(boundaries)), "feature_id", "inner")
-    return tiles.join(named, "quadkey", "inner")
+    located = locate_tile_rows(tiles, boundaries, anchor, band_height, carry=("name_en", "region_wb"))
+    return located.withColumnsRenamed({"name_en": "country", "region_wb": "region"})
 
 
 def weighted_speed_columns(speed: str = "avg_d_kbps") -> list:

@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.numbers import safe_divide
-from tessera.operators.joins import broadcast_if_small
-from tessera.operators.spatial import assign_tiles
+from tessera.functions.quadkey import quadkey_point
+from tessera.operators.spatial import (
+    assign_points,
+    assign_points_left,
+    containing_feature_counts,
+    locate_tile_rows,
+    with_tile_point,
+)
 from tessera.operators.binning import equal_width_histogram
 from tessera.operators.weighting import (
-    feature_names,
     finish_weighted_speeds,
     locate_tiles,
     upload_latency,
@@ -99,35 +104,41 @@ def quarterly_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def _tested_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tested = tile_jobs.tested_tiles(spark, tables_dir)
+    lon, lat = quadkey_point("quadkey", "nw")
+    return tested.select("quadkey", lon.alias("lon"), lat.alias("lat"))
+
+
 def tile_feature_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tested zoom-13 tile with each feature containing its north-west corner;
     tiles in no feature keep one row with null feature and country."""
-    tested = tile_jobs.tested_tiles(spark, tables_dir)
     bounds = tables.boundaries(spark, tables_dir)
-    pairs = assign_tiles(tested, bounds).join(broadcast_if_small(feature_names(bounds)), "feature_id", "inner")
-    return tested.join(pairs, "quadkey", "left").select("quadkey", "feature_id", "country")
+    out = assign_points_left(_tested_points(spark, tables_dir), bounds, ["quadkey"], carry=("name_en",))
+    return out.select("quadkey", "feature_id", F.col("name_en").alias("country"))
 
 
 def overlapping_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tested tiles whose corner lies in two or more features, so they count in several countries."""
-    tested = tile_jobs.tested_tiles(spark, tables_dir)
     bounds = tables.boundaries(spark, tables_dir)
-    pairs = assign_tiles(tested, bounds).join(broadcast_if_small(feature_names(bounds)), "feature_id", "inner")
+    pairs = assign_points(_tested_points(spark, tables_dir), bounds, carry=("name_en",))
     grouped = pairs.groupBy("quadkey").agg(
         F.count(F.lit(1)).cast("int").alias("features"),
         F.array_sort(F.collect_list("feature_id")).alias("feature_ids"),
-        F.array_sort(F.collect_set("country")).alias("names"),
+        F.array_sort(F.collect_set("name_en")).alias("names"),
     )
     return grouped.where(F.col("features") >= 2)
 
 
 def unassigned_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year and type: annual tiles and tests lost because their corner lies in no feature."""
-    annual = tile_jobs.annual_tiles_table(spark, tables_dir)
-    assigned = assign_tiles(annual, tables.boundaries(spark, tables_dir)).select("quadkey").distinct()
-    flagged = annual.join(assigned.withColumn("_in", F.lit(True)), "quadkey", "left")
-    lost = F.col("_in").isNull()
-    agg = flagged.groupBy("year", "d_type").agg(
+    annual = with_tile_point(tile_jobs.annual_tiles_table(spark, tables_dir))
+    keys = ["quadkey", "year", "d_type", "tests"]
+    per_tile = containing_feature_counts(
+        annual, tables.boundaries(spark, tables_dir), keys, lon="_tile_lon", lat="_tile_lat"
+    )
+    lost = F.col("features") == 0
+    agg = per_tile.groupBy("year", "d_type").agg(
         F.count(F.when(lost, 1)).alias("tiles"),
         F.coalesce(F.sum(F.when(lost, F.col("tests"))), F.lit(0)).alias("tests"),
         F.sum("tests").alias("_all"),
@@ -208,8 +219,7 @@ def country_population_coverage(spark: SparkSession, tables_dir: str) -> DataFra
     """
     bounds = tables.boundaries(spark, tables_dir)
     pop = tables.pop_tiles(spark, tables_dir).where(F.col("pop_2020").isNotNull())
-    names = broadcast_if_small(feature_names(bounds))
-    pop_located = pop.join(assign_tiles(pop, bounds), "quadkey", "inner").join(names, "feature_id")
+    pop_located = locate_tile_rows(pop, bounds, carry=("name_en",)).withColumnRenamed("name_en", "country")
     totals = pop_located.groupBy("country").agg(F.sum("pop_2020").alias("pop_total"))
     annual = tile_jobs.annual_tiles_table(spark, tables_dir).select("quadkey", "year", "d_type", "tests")
     located = locate_tiles(annual, bounds)

@@ -20,9 +20,8 @@ from tessera.sources import deliveries, files, tables
 
 
 def typed_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-version raw rows with periods and numeric measures (all columns kept)."""
-    raw = tables.speed_tiles(spark, tables_dir)
-    return deliveries.typed_tiles(deliveries.current_rows(raw))
+    """Current-version raw rows with periods and numeric measures."""
+    return deliveries.current_typed_tiles(tables.speed_tiles(spark, tables_dir))
 
 
 def typed_quarterly_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,11 +44,13 @@ def annual_tiles_table(
     years: Iterable[int] = deliveries.DEFAULT_YEARS,
     d_types: Iterable[str] = deliveries.DEFAULT_TYPES,
     zoom: int = POPULATION_ZOOM,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
     """Annual tiles as a plan (not written): quarters and years rolled up, population attached."""
     if zoom > POPULATION_ZOOM:
         raise ValueError(f"zoom {zoom} is finer than the population grid (zoom {POPULATION_ZOOM})")
-    typed = deliveries.select_periods(typed_tiles(spark, tables_dir), years, d_types)
+    raw = tables.speed_tiles(spark, tables_dir)
+    typed = deliveries.select_periods(deliveries.current_typed_tiles(raw, versions), years, d_types)
     return annual_tiles_frame(typed, tables.pop_tiles(spark, tables_dir), zoom)
 
 
@@ -69,8 +70,10 @@ def build_annual_tiles(
     years, d_types = list(years), list(d_types)
     if zoom > POPULATION_ZOOM:
         raise ValueError(f"zoom {zoom} is finer than the population grid (zoom {POPULATION_ZOOM})")
-    deliveries.check_periods(spark, tables.speed_tiles(spark, tables_dir), years, d_types)
-    files.write_annual_tiles(annual_tiles_table(spark, tables_dir, years, d_types, zoom), out_path)
+    raw = tables.speed_tiles(spark, tables_dir)
+    versions = deliveries.current_versions(raw)
+    deliveries.check_periods(spark, raw, years, d_types, versions)
+    files.write_annual_tiles(annual_tiles_table(spark, tables_dir, years, d_types, zoom, versions), out_path)
     return files.scan_annual_tiles(spark, out_path, years, d_types, zoom)
 
 

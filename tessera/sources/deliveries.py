@@ -55,15 +55,25 @@ def file_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(raw: DataFrame) -> DataFrame:
+def current_versions(raw: DataFrame) -> DataFrame:
+    """One row per delivered file: its latest ``published_at`` and its period columns.
+
+    A two-column aggregate combined map-side; its size is the number of
+    delivered files, and the file name is parsed once per file, not per row.
+    The result is checked for size and broadcast, so joining it to the raw
+    rows filters superseded versions and adds the periods without a shuffle.
+    """
+    latest = raw.groupBy("source_file").agg(F.max("published_at").alias("published_at"))
+    return broadcast_if_small(latest.select("source_file", "published_at", *period_columns("source_file")))
+
+
+def current_rows(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Rows of the latest version of each file; older versions are superseded.
 
-    Exact repeats within a version are kept. The latest versions are found by
-    a small aggregate that is broadcast (after a size check) into a left-semi
-    join, so the raw rows are filtered in place without a shuffle.
+    Exact repeats within a version are kept.
     """
-    latest = file_versions(raw.select("source_file", "published_at")).select("source_file", "published_at")
-    return raw.join(broadcast_if_small(latest), ["source_file", "published_at"], "left_semi")
+    versions = current_versions(raw) if versions is None else versions
+    return raw.join(versions.select("source_file", "published_at"), ["source_file", "published_at"], "left_semi")
 
 
 def typed_tiles(raw: DataFrame) -> DataFrame:
@@ -82,6 +92,23 @@ def typed_tiles(raw: DataFrame) -> DataFrame:
     )
 
 
+def current_typed_tiles(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Current-version rows with periods (from the broadcast file table) and parsed measures."""
+    versions = current_versions(raw) if versions is None else versions
+    rows = raw.join(versions, ["source_file", "published_at"], "inner")
+    return rows.select(
+        "quadkey",
+        *[parse_measure(m).alias(m) for m in MEASURES],
+        "tests",
+        "devices",
+        "year",
+        "quarter",
+        "d_type",
+        "source_file",
+        "published_at",
+    )
+
+
 def select_periods(
     typed: DataFrame, years: Iterable[int] | None = None, d_types: Iterable[str] | None = None
 ) -> DataFrame:
@@ -96,7 +123,7 @@ def select_periods(
 
 def typed_quarterly_tiles(raw: DataFrame) -> DataFrame:
     """Current-version rows with periods and numeric measures, one per delivered row."""
-    return typed_tiles(current_rows(raw)).select(
+    return current_typed_tiles(raw).select(
         "quadkey", *MEASURES, "tests", "devices", "year", "quarter", "d_type"
     )
 
@@ -142,14 +169,16 @@ def check_periods(
     raw: DataFrame,
     years: Iterable[int] = DEFAULT_YEARS,
     d_types: Iterable[str] = DEFAULT_TYPES,
+    versions: DataFrame | None = None,
 ) -> list[tuple[int, int, str]]:
     """Report requested periods without a file; fail only when none of them exists.
 
-    Returns the missing periods. The check reads only the file-name column and
-    brings back at most one row per requested period.
+    Returns the missing periods. The check reads the per-file table (or only
+    the file-name column) and brings back at most one row per requested
+    period.
     """
     years, d_types = list(years), list(d_types)
-    found_files = raw.select("source_file").distinct()
+    found_files = (versions if versions is not None else raw).select("source_file").distinct()
     periods = expected_periods(spark, years, d_types)
     missing = periods.join(found_files, "source_file", "left_anti").select("year", "quarter", "d_type")
     missing_rows = sorted(tuple(r) for r in missing.collect())

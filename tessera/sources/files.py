@@ -139,15 +139,26 @@ def write_summary_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Read-side marker of a quoted empty field (""), so that an empty string and a
+# missing value (an unquoted empty field) stay apart. A private-use character
+# that never occurs in names.
+_EMPTY_TEXT = "\ue000"
+
+
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a summary CSV under the declared schema; empty fields are null."""
-    return (
+    """Read a summary CSV under the declared schema.
+
+    An unquoted empty field is null; a quoted empty field is the empty string.
+    """
+    df = (
         spark.read.schema(SUMMARY)
         .option("header", True)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_TEXT)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    text = [f.name for f in SUMMARY.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(c)) for c in text})
