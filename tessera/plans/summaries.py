@@ -278,3 +278,36 @@ def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "published_k_tests",
         (F.col("built_mbps") - F.col("published_mbps")).alias("diff_mbps"),
     )
+
+
+# Broadband benchmark tiers, in kbps: 25 Mbps and 100 Mbps download.
+SPEED_TIERS_KBPS = (25_000, 100_000)
+
+
+def speed_tier_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, year and type: the share of tests and of the population of tested
+    tiles living in zoom-13 tiles whose mean download speed reaches 25 and 100 Mbps.
+
+    Population is that of the annual tiles (null as 0), as in the population-
+    weighted mean; a zero total gives a null share.
+    """
+    annual = tile_jobs.annual_tiles_table(spark, tables_dir)
+    located = locate_tiles(annual, tables.boundaries(spark, tables_dir))
+    t = F.coalesce(F.col("tests"), F.lit(0))
+    p = F.coalesce(F.col("pop_2020"), F.lit(0.0))
+    sums = [F.sum(t).alias("_t"), F.sum(p).alias("_p")]
+    for tier in SPEED_TIERS_KBPS:
+        fast = F.coalesce(F.col("avg_d_kbps") >= F.lit(float(tier)), F.lit(False))
+        sums += [
+            F.sum(F.when(fast, t).otherwise(0)).alias(f"_t{tier}"),
+            F.sum(F.when(fast, p).otherwise(0.0)).alias(f"_p{tier}"),
+        ]
+    agg = located.groupBy("country", "year", "d_type").agg(*sums)
+    shares = []
+    for tier in SPEED_TIERS_KBPS:
+        mbps = tier // 1000
+        shares += [
+            safe_divide(F.col(f"_t{tier}").cast("double"), F.col("_t").cast("double")).alias(f"share_tests_{mbps}"),
+            safe_divide(F.col(f"_p{tier}"), F.col("_p")).alias(f"share_pop_{mbps}"),
+        ]
+    return agg.select("country", "year", "d_type", *shares)
