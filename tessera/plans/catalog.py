@@ -24,15 +24,22 @@ def boundary_attributes_frame(boundaries: DataFrame) -> DataFrame:
     """Attribute table with normalised names and a strict integer code; no geometry.
 
     ``iso_n3`` is parsed as a base-10 integer ('004' is 4, '-99' is -99); a
-    text that is not an integer fails the job (a strict ANSI cast).
+    text that is not an integer fails the job, whatever the session's ANSI
+    setting.
     """
+    text = F.col("iso_n3")
+    parsed = F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), text.try_cast("int"))
+    strict = F.when(
+        text.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("iso_n3 is not an integer: "), text)),
+    ).otherwise(parsed)
     return boundaries.select(
         "feature_id",
         F.col("name_en").alias("country"),
         F.col("region_wb").alias("region"),
         "pop_est",
         "gdp_md_est",
-        F.col("iso_n3").cast("int").alias("iso_n3"),
+        strict.cast("int").alias("iso_n3"),
         "wb_a3",
     )
 

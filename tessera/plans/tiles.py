@@ -229,3 +229,42 @@ def partition_tile_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def available_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the 48 default quarterly files exist, with versions, current rows and latest time."""
     return deliveries.available_periods(spark, tables.speed_tiles(spark, tables_dir))
+
+
+def merge_annual_tiles(
+    spark: SparkSession,
+    raw: DataFrame,
+    new_rows: DataFrame,
+    pop: DataFrame,
+    out_path: str,
+    zoom: int = POPULATION_ZOOM,
+) -> None:
+    """Merge newly delivered rows into annual tiles at ``out_path`` in place.
+
+    Every (year, d_type) that has a file among ``new_rows`` is rebuilt from
+    all rows of ``raw`` (which include the new ones), a later version of a
+    file replacing an earlier one; only those partitions are rewritten (dynamic
+    partition overwrite), every other partition is left as it is. The affected
+    periods are a small table (one row per file) used in a semi-join, so
+    nothing is collected to the driver.
+    """
+    new_files = new_rows.select("source_file").distinct().select(*deliveries.period_columns("source_file"))
+    affected = new_files.select("year", "d_type").where(F.col("year").isNotNull()).distinct()
+    typed = deliveries.select_periods(deliveries.current_typed_tiles(raw), deliveries.DEFAULT_YEARS)
+    rebuilt = typed.join(affected, ["year", "d_type"], "left_semi")
+    files.write_annual_tiles(annual_tiles_frame(rebuilt, pop, zoom), out_path)
+
+
+def annual_tiles_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual tiles built from deliveries published before 2023-01-01 UTC, then the later
+    deliveries merged in place, rewriting only the year-type partitions they touch."""
+    cutoff = F.lit("2023-01-01 00:00:00").cast("timestamp")
+    out_path = f"{run_folder(spark, 'annual_tiles_incremental_merge')}/annual_tiles"
+    raw = tables.speed_tiles(spark, tables_dir)
+    pop = tables.pop_tiles(spark, tables_dir)
+    before = raw.where(F.col("published_at") < cutoff)
+    initial = deliveries.select_periods(deliveries.current_typed_tiles(before), deliveries.DEFAULT_YEARS)
+    files.write_annual_tiles(annual_tiles_frame(initial, pop), out_path)
+    later = raw.where(F.col("published_at") >= cutoff)
+    merge_annual_tiles(spark, raw, later, pop, out_path)
+    return files.scan_annual_tiles(spark, out_path)

@@ -125,3 +125,52 @@ def test_approximate_quantiles_within_rank_tolerance(spark, data_root):
             ranks = [i + 1 for i, x in enumerate(v) if x == r[name]]
             assert ranks, (r[name], name)
             assert min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n)
+
+
+def test_boundary_codes_are_strict_integers(spark):
+    from pyspark.errors import PySparkException
+
+    from tessera.plans.catalog import boundary_attributes_frame
+
+    schema = "feature_id int, name_en string, region_wb string, pop_est bigint, gdp_md_est double, iso_n3 string, wb_a3 string"
+    good = spark.createDataFrame([(1, "A", None, 1, None, "004", None), (2, "B", "R", 2, 1.0, "-99", "BBB")], schema)
+    assert [r["iso_n3"] for r in boundary_attributes_frame(good).orderBy("feature_id").collect()] == [4, -99]
+    bad = spark.createDataFrame([(1, "A", None, 1, None, "4a", None)], schema)
+    with pytest.raises(PySparkException):
+        boundary_attributes_frame(bad).collect()
+
+
+def test_incremental_merge_rewrites_only_touched_partitions(spark, data_root, tmp_path):
+    from tessera.plans.tiles import annual_tiles_frame, merge_annual_tiles
+
+    tables_dir = os.path.join(data_root, "odd")
+    raw = tables.speed_tiles(spark, tables_dir)
+    pop = tables.pop_tiles(spark, tables_dir)
+    out = str(tmp_path / "annual")
+    cutoff = F.lit("2023-01-01 00:00:00").cast("timestamp")
+    before = raw.where(F.col("published_at") < cutoff)
+    files.write_annual_tiles(annual_tiles_frame(deliveries.select_periods(deliveries.current_typed_tiles(before)), pop), out)
+
+    def listing():
+        found = {}
+        for root, _, names in os.walk(out):
+            parts = os.path.relpath(root, out)
+            if "zoom=" in parts:
+                found[parts] = sorted(n for n in names if n.endswith(".parquet"))
+        return found
+
+    first = listing()
+    later = raw.where(F.col("published_at") >= cutoff)
+    touched = {(r["d_type"], r["year"]) for r in later.select(*deliveries.period_columns()).distinct().collect()}
+    merge_annual_tiles(spark, raw, later, pop, out)
+    second = listing()
+    for part, names in first.items():
+        d_type = part.split("d_type=")[1].split("/")[0]
+        year = int(part.split("year=")[1].split("/")[0])
+        if (d_type, year) not in touched:
+            assert second[part] == names, part
+        else:
+            assert second[part] != names, part
+    want = annual_tiles_frame(deliveries.select_periods(deliveries.current_typed_tiles(raw)), pop)
+    got = files.scan_annual_tiles(spark, out)
+    assert got.count() == want.count()
