@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.labels import network_type_code, network_type_label
 from tessera.functions.numbers import percent_change, safe_divide
+from tessera.operators import slices
 from tessera.operators.joins import broadcast_if_small
-from tessera.operators.slices import eligible, feature_scopes, first_match_per_country
+from tessera.operators.slices import feature_scopes, first_match_per_country
 from tessera.operators.spatial import geometry_stats, reproject_vertices
 from tessera.plans.reports import tests_per_thousand
 from tessera.session import run_folder
@@ -87,25 +88,13 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mask_low_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every summary row, with both speeds blanked where fewer than 1,000 tests back them."""
-    s = tables.speed_summary(spark, tables_dir)
-    low = F.col("k_tests") < 1
-    return s.select(
-        "country",
-        F.when(low, None).otherwise(F.col("avg_d_mbps")).alias("avg_d_mbps"),
-        F.when(low, None).otherwise(F.col("avg_d_mbps_w")).alias("avg_d_mbps_w"),
-        "k_tests",
-        "year",
-        "d_type",
-    )
+    return slices.mask_low_sample(tables.speed_summary(spark, tables_dir))
 
 
 def latest_year_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per type, the eligible rows of the latest year of the whole selection (not per country)."""
-    rows = eligible(tables.speed_summary(spark, tables_dir))
-    latest = rows.groupBy("d_type").agg(F.max("year").alias("year"))
-    return rows.join(broadcast_if_small(latest), ["d_type", "year"], "left_semi").select(
-        "country", "avg_d_mbps", "avg_d_mbps_w", "k_tests", "year", "d_type"
-    )
+    rows = slices.filter_min_sample(tables.speed_summary(spark, tables_dir))
+    return slices.latest_year_rows(rows).select("country", "avg_d_mbps", "avg_d_mbps_w", "k_tests", "year", "d_type")
 
 
 def country_speed_yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:

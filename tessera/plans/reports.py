@@ -26,11 +26,14 @@ from tessera.operators.binning import (
 from tessera.operators.ranking import average_rank, minmax_shade, ordinal_rank, rank_change, share_of_max
 from tessera.operators.slices import (
     SLICE,
-    eligible,
     feature_period_grid,
     feature_scopes,
+    filter_countries,
+    filter_min_sample,
+    mask_low_sample,
     matched_slices,
     outer_slices,
+    select_metric,
 )
 from tessera.sources import tables
 
@@ -108,7 +111,7 @@ def speed_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     weighting, with the latest year flagged (latest of the whole selection)."""
     summary, boundaries = _inputs(spark, tables_dir)
     chosen = default_countries_frame(boundaries).select("scope", "country")
-    rows = eligible(summary).join(chosen, "country", "inner")
+    rows = filter_min_sample(summary).join(chosen, "country", "inner")
     metric = F.explode(
         F.array(*[F.struct(F.lit(k).alias("metric"), F.col(v).alias("speed")) for k, v in METRICS.items()])
     ).alias("_m")
@@ -131,7 +134,7 @@ def trend_for_chosen_countries(spark: SparkSession, tables_dir: str) -> DataFram
 
 def trend_for_countries(summary: DataFrame, countries: DataFrame, d_type: str, metric: str) -> DataFrame:
     """Speed and rank by year for the countries in ``countries`` (a one-column table)."""
-    rows = eligible(summary).where(F.col("d_type") == d_type).join(countries, "country", "left_semi")
+    rows = filter_countries(filter_min_sample(summary).where(F.col("d_type") == d_type), countries)
     out = trend_frame(rows.select("country", "year", F.col(metric).alias("speed")), [])
     return out.select("country", "year", "speed", "rank", "latest")
 
@@ -159,16 +162,13 @@ def metric_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _metric_long(df: DataFrame, keep: list[str]) -> DataFrame:
     """One row per metric: 'unweighted' with avg_d_mbps and 'weighted' with avg_d_mbps_w, as ``value``."""
-    m = F.explode(
-        F.array(*[F.struct(F.lit(k).alias("metric"), F.col(v).alias("value")) for k, v in METRICS.items()])
-    ).alias("_m")
-    return df.select(*keep, m).select(*keep, "_m.metric", "_m.value")
+    return select_metric(df, keep, METRICS)
 
 
 def map_values(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Per slice, metric and feature in scope: the eligible speed of its country, or null."""
     grid = feature_period_grid(summary, boundaries)
-    vals = eligible(summary).select("country", "year", "d_type", "avg_d_mbps", "avg_d_mbps_w")
+    vals = filter_min_sample(summary).select("country", "year", "d_type", "avg_d_mbps", "avg_d_mbps_w")
     joined = grid.join(vals, ["country", "year", "d_type"], "left")
     return _metric_long(joined, ["scope", "year", "d_type", "feature_id", "country"])
 
@@ -201,15 +201,8 @@ def map_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decile_rows(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Features in scope with a summary row of the period; speeds blanked below 1,000 tests."""
-    joined = summary.join(feature_scopes(boundaries), "country", "inner")
-    low = F.col("k_tests") < 1
-    return joined.select(
-        *SLICE,
-        "feature_id",
-        "country",
-        F.when(low, None).otherwise(F.col("avg_d_mbps")).alias("avg_d_mbps"),
-        F.when(low, None).otherwise(F.col("avg_d_mbps_w")).alias("avg_d_mbps_w"),
-    )
+    joined = mask_low_sample(summary).join(feature_scopes(boundaries), "country", "inner")
+    return joined.select(*SLICE, "feature_id", "country", "avg_d_mbps", "avg_d_mbps_w")
 
 
 def decile_breaks_frame(rows: DataFrame) -> DataFrame:
