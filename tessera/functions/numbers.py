@@ -34,8 +34,8 @@ def round_half_even(c: str | Column, decimals: int = 1) -> Column:
     """Round to ``decimals`` places, ties to even, as ``rint(x * 10^d) / 10^d``.
 
     Spark's ``round`` rounds ties away from zero; ``bround`` rounds in decimal
-    arithmetic. ``rint`` on the scaled double gives the same result as the
-    reference's float rounding.
+    arithmetic. ``rint`` on the scaled double is the usual floating-point
+    half-to-even rounding (as in NumPy).
     """
     scale = float(10**decimals)
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)

@@ -120,7 +120,7 @@ def test_encoding_keeps_leading_zeros_and_clips_the_poles(spark):
     assert got[0] == "0" * 13 and got[1] == "3" * 13 and len(got[2]) == 13
 
 
-def test_equal_earth_reference_points(spark):
+def test_equal_earth_known_points(spark):
     df = spark.createDataFrame([(180.0, 0.0), (0.0, 90.0), (10.0, 45.0)], "lon double, lat double")
     x, y = equal_earth(F.col("lon"), F.col("lat"))
     got = [(round(a, 2), round(b, 2)) for a, b in df.select(x, y).collect()]
