@@ -52,18 +52,31 @@ ANNUAL_PARTITIONS = ("d_type", "year", "zoom")
 TILE_PARTITIONS = ("d_type", "year", "quarter")
 
 
+def _balanced(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Rows grouped by output partition in evenly sized tasks, when adaptive execution is on.
+
+    The ``rebalance`` hint lets adaptive execution split a large output
+    partition over several tasks and merge small ones, so each folder gets a
+    few well-sized files instead of one file per upstream task. Without
+    adaptive execution the hint would become a plain repartition by a dozen
+    values, so the rows are then written as they are.
+    """
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    return df.hint("rebalance", *columns) if adaptive else df
+
+
 def write_annual_tiles(df: DataFrame, path: str) -> None:
     """Gzip Parquet partitioned by d_type, year and zoom.
 
     Dynamic partition overwrite replaces only the partitions present in
     ``df``; other years and types already under ``path`` stay as they are.
-    There is no repartition by the partition columns: with only a dozen
-    year-type values that would funnel all rows through a dozen tasks. Each
-    task sorts its rows by partition and writes one file per partition it
-    holds.
+    There is no plain repartition by the partition columns: with only a dozen
+    year-type values that would funnel all rows through a dozen tasks; the
+    rebalance hint lets adaptive execution size the writing tasks instead.
     """
     (
-        df.write.mode("overwrite")
+        _balanced(df, ANNUAL_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy(*ANNUAL_PARTITIONS)
@@ -92,7 +105,8 @@ def scan_annual_tiles(
 def write_partitioned_tiles(df: DataFrame, path: str) -> None:
     """Typed quarterly tiles as Parquet folders ``d_type=/year=/quarter=``."""
     (
-        df.write.mode("overwrite")
+        _balanced(df, TILE_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*TILE_PARTITIONS)
         .parquet(path)
@@ -117,9 +131,12 @@ def scan_partitioned_tiles(
     return df
 
 
-def write_summary_csv(df: DataFrame, path: str) -> None:
+def write_summary_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """The summary as one CSV file with a header, ``country`` first; a null is an empty field.
 
+    By default an existing ``path`` is an error; a job that maintains its own
+    summary file passes ``mode="overwrite"`` to rewrite it.
+
     The summary has one row per country, year and type, so a single output
     file is small whatever the size of the tiles behind it. ``repartition(1)``
     rather than ``coalesce(1)`` keeps the upstream aggregate parallel and
@@ -128,7 +145,7 @@ def write_summary_csv(df: DataFrame, path: str) -> None:
     (
         df.select([f.name for f in SUMMARY.fields])
         .repartition(1)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')

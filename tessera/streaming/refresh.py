@@ -197,7 +197,7 @@ def run_summary_refresh(
             .partitionBy("d_type", "year")
             .parquet(summary_path)
         )
-        files.write_summary_csv(spark.read.schema(files.SUMMARY).parquet(summary_path), csv_path)
+        files.write_summary_csv(spark.read.schema(files.SUMMARY).parquet(summary_path), csv_path, mode="overwrite")
 
     run_annual_refresh(spark, source_path, pop, state_path, annual_path, max_files_per_trigger, on_rebuilt)
 
@@ -226,7 +226,10 @@ def run_delivery_totals(
     """Maintain per-version row and test totals with a streaming aggregation.
 
     The state store holds one row per (source_file, published_at); each batch
-    writes the complete aggregate, which is small (one row per file version).
+    writes the complete aggregate, which is small (one row per file version),
+    as a new snapshot folder ``batch_id=N`` under ``out_path``; readers take the
+    newest snapshot, so nothing is ever deleted and a replayed batch rewrites
+    only its own snapshot.
     """
     stream = raw_tile_stream(spark, source_path, max_files_per_trigger)
     totals = stream.groupBy("source_file", "published_at").agg(
@@ -234,7 +237,13 @@ def run_delivery_totals(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        (
+            batch.withColumn("batch_id", F.lit(int(batch_id)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(out_path)
+        )
 
     query = (
         totals.writeStream.outputMode("complete")
@@ -249,8 +258,12 @@ def run_delivery_totals(
 
 
 def delivery_totals_view(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Per file: its latest version with that version's rows and tests, and the versions seen."""
-    per_version = spark.read.parquet(totals_path)
+    """Per file: its latest version with that version's rows and tests, and the versions seen.
+
+    Reads the newest snapshot of the streaming aggregate.
+    """
+    snapshots = spark.read.parquet(totals_path)
+    per_version = snapshots.where(F.col("batch_id") == snapshots.select(F.max("batch_id")).scalar())
     return per_version.groupBy("source_file").agg(
         F.max("published_at").alias("published_at"),
         F.max_by("rows", "published_at").cast("bigint").alias("rows"),
