@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import round_half_even
 from tessera.operators.joins import broadcast_if_small
+from tessera.session import materialize
 
 # Probabilities of the decile breaks (0, 10, ..., 100 percent).
 DECILE_PROBS = tuple(i / 10 for i in range(11))
@@ -79,8 +80,9 @@ def equal_width_histogram(
     """Per ``keys`` with a non-null ``value``: one row per bin 1..``bins``, empty bins included.
 
     Columns: keys, bin, bin_lo, bin_hi, count and one sum per ``extra_sums``
-    entry (output name -> column). Group extremes come from a map-side
-    combined aggregate; the per-group edges (one row per group) are broadcast
+    entry (output name -> column). The values are checkpointed once, since
+    they are read twice. Group extremes come from a map-side combined
+    aggregate; the per-group edges (one row per group) are broadcast
     after a size check and every row is binned in place, then counted with
     another combined aggregate, so a group holding most rows is never
     gathered into one task.
@@ -89,6 +91,9 @@ def equal_width_histogram(
     vals = df.where(F.col(value).isNotNull())
     for k in keys:
         vals = vals.where(F.col(k).isNotNull())
+    # The values feed both the extremes and the binning; materialising the few
+    # needed columns once keeps the upstream plan from running twice.
+    vals = materialize(vals.select(*keys, value, *set(extra_sums.values())))
     stats = vals.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     same = F.col("_lo") == F.col("_hi")
     stats = stats.select(

@@ -1,6 +1,6 @@
 -- uses: current_tiles
 , zooms AS (SELECT * FROM range(9, 14) z(zoom)),
-rows AS (SELECT * FROM typed WHERE quadkey IS NOT NULL AND year IS NOT NULL),
+rows AS (SELECT * FROM typed WHERE quadkey IS NOT NULL AND year BETWEEN 2019 AND 2024),
 rolled AS (
     SELECT CAST(z.zoom AS INT) AS zoom, substr(r.quadkey, 1, z.zoom) AS quadkey, year, d_type,
         sum(CASE WHEN avg_d_kbps IS NOT NULL THEN avg_d_kbps * coalesce(tests, 0) END) AS sd,

@@ -32,7 +32,8 @@ from tessera.operators.weighting import (
     weighted_speeds,
 )
 from tessera.plans import tiles as tile_jobs
-from tessera.session import run_folder
+from tessera.operators.joins import broadcast_if_small
+from tessera.session import materialize, run_folder
 from tessera.sources import files, tables
 
 SUMMARY_COLUMNS = ["country", "avg_d_mbps", "avg_d_mbps_w", "k_tests", "year", "d_type"]
@@ -215,23 +216,24 @@ def country_population_coverage(spark: SparkSession, tables_dir: str) -> DataFra
     """Per country, year and type: the share of the population living in tiles with tests.
 
     pop_total is the population of every population tile in the country;
-    pop_tested counts the tiles that have tests in that year and type.
+    pop_tested counts the tiles that have tests in that year and type. The
+    located population tiles feed both sums, so they are checkpointed once.
     """
     bounds = tables.boundaries(spark, tables_dir)
     pop = tables.pop_tiles(spark, tables_dir).where(F.col("pop_2020").isNotNull())
-    pop_located = locate_tile_rows(pop, bounds, carry=("name_en",)).withColumnRenamed("name_en", "country")
-    totals = pop_located.groupBy("country").agg(F.sum("pop_2020").alias("pop_total"))
+    pop_located = materialize(
+        locate_tile_rows(pop, bounds, carry=("name_en",)).select(
+            "quadkey", "feature_id", F.col("name_en").alias("country"), F.col("pop_2020").alias("_pop")
+        )
+    )
+    totals = pop_located.groupBy("country").agg(F.sum("_pop").alias("pop_total"))
     annual = tile_jobs.annual_tiles_table(spark, tables_dir).select("quadkey", "year", "d_type", "tests")
     located = locate_tiles(annual, bounds)
-    pop_terms = pop_located.select("quadkey", "feature_id", F.col("pop_2020").alias("_pop"))
-    tested = (
-        located.where(F.col("tests") > 0)
-        .join(pop_terms, ["quadkey", "feature_id"], "inner")
-        .groupBy("country", "year", "d_type")
-        .agg(F.sum("_pop").alias("pop_tested"))
+    joined = located.join(pop_located.drop("country"), ["quadkey", "feature_id"], "left")
+    tested = joined.groupBy("country", "year", "d_type").agg(
+        F.sum(F.when(F.col("tests") > 0, F.col("_pop"))).alias("pop_tested")
     )
-    present = located.select("country", "year", "d_type").distinct()
-    out = present.join(tested, ["country", "year", "d_type"], "left").join(totals, "country", "left")
+    out = tested.join(broadcast_if_small(totals), "country", "left")
     return out.select(
         "country",
         "year",

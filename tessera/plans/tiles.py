@@ -112,8 +112,9 @@ def tile_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zoom_pyramid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Annual tiles at zooms 9 to 13, each with population rolled up to the same zoom."""
-    typed = deliveries.select_periods(typed_tiles(spark, tables_dir))
+    """Annual tiles at zooms 9 to 13 (the years and types of the annual tiles), each with
+    population rolled up to the same zoom."""
+    typed = deliveries.select_periods(typed_tiles(spark, tables_dir), deliveries.DEFAULT_YEARS, deliveries.DEFAULT_TYPES)
     return zoom_pyramid(typed, tables.pop_tiles(spark, tables_dir), (9, 10, 11, 12, 13))
 
 
