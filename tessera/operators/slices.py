@@ -43,11 +43,6 @@ def feature_scopes(boundaries: DataFrame) -> DataFrame:
     return f.select("*", scope_column("region"))
 
 
-def region_names(boundaries: DataFrame) -> DataFrame:
-    """'World' and every distinct non-null region, as ``scope``."""
-    return feature_scopes(boundaries).select("scope").distinct()
-
-
 def filter_min_sample(summary: DataFrame, min_k_tests: float = 1.0) -> DataFrame:
     """Summary rows backed by at least ``min_k_tests`` thousand tests (null fails).
 

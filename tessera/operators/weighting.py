@@ -19,13 +19,6 @@ from tessera.functions.numbers import round_half_even, safe_divide
 from tessera.operators.spatial import DEFAULT_BAND_HEIGHT, locate_tile_rows
 
 
-def feature_names(boundaries: DataFrame) -> DataFrame:
-    """feature_id with its country name and region (the attributes the summaries need)."""
-    return boundaries.select(
-        "feature_id", F.col("name_en").alias("country"), F.col("region_wb").alias("region")
-    )
-
-
 def locate_tiles(
     tiles: DataFrame,
     boundaries: DataFrame,

@@ -34,6 +34,7 @@ from tessera.operators.slices import (
     matched_slices,
     outer_slices,
     select_metric,
+    top_n,
 )
 from tessera.sources import tables
 
@@ -79,7 +80,7 @@ def ranking_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranking_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking table cut to the ten fastest by test-weighted speed; the cut comes after
     ranking, so weighted ranks still refer to the whole slice."""
-    return ranking_table(spark, tables_dir).where(F.col("rank_mbps") <= 10)
+    return top_n(ranking_table(spark, tables_dir), 10, "rank_mbps")
 
 
 def default_countries_frame(boundaries: DataFrame, n: int = 5) -> DataFrame:

@@ -43,18 +43,6 @@ def period_columns(source_file: str | Column = "source_file") -> list[Column]:
     return [year.alias("year"), quarter.alias("quarter"), d_type.alias("d_type")]
 
 
-def file_versions(raw: DataFrame) -> DataFrame:
-    """One row per delivered file: its latest ``published_at`` and its number of versions.
-
-    A two-column aggregate with map-side combining; its size is the number of
-    delivered files, not the number of rows.
-    """
-    return raw.groupBy("source_file").agg(
-        F.max("published_at").alias("published_at"),
-        F.countDistinct("published_at").cast("int").alias("versions"),
-    )
-
-
 def current_versions(raw: DataFrame) -> DataFrame:
     """One row per delivered file: its latest ``published_at`` and its period columns.
 
