@@ -303,3 +303,30 @@ def weighting_impact_histogram(spark: SparkSession, tables_dir: str) -> DataFram
     impact = weighting_impact_frame(*_inputs(spark, tables_dir))
     hist = equal_width_histogram(impact, list(SLICE), "pct_diff", bins=20)
     return hist.select(*SLICE, "bin", "bin_lo", "bin_hi", "count")
+
+
+def region_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions ranked by pooled test- and population-weighted download speed per year and type.
+
+    The speeds pool all tiles of a region's features (as in the region
+    summary); ties of the unweighted rank go by region name, of the weighted
+    rank by the unweighted rank.
+    """
+    from tessera.plans.summaries import region_summary
+
+    regions = region_summary(spark, tables_dir)
+    slice_cols = ["year", "d_type"]
+    ranked = regions.withColumn(
+        "rank_mbps", ordinal_rank(slice_cols, F.desc_nulls_last("avg_d_mbps"), F.asc("region"))
+    ).withColumn("rank_mbps_w", ordinal_rank(slice_cols, F.desc_nulls_last("avg_d_mbps_w"), F.asc("rank_mbps")))
+    return ranked.select(
+        "year",
+        "d_type",
+        "region",
+        "rank_mbps",
+        "avg_d_mbps",
+        "rank_mbps_w",
+        "avg_d_mbps_w",
+        (F.col("rank_mbps_w") - F.col("rank_mbps")).cast("int").alias("rank_shift"),
+        "k_tests",
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.functions.numbers import safe_divide
+from tessera.functions.numbers import round_half_even, safe_divide
 from tessera.functions.quadkey import quadkey_point
 from tessera.operators.spatial import (
     assign_points,
@@ -313,3 +313,32 @@ def speed_tier_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
             safe_divide(F.col(f"_p{tier}"), F.col("_p")).alias(f"share_pop_{mbps}"),
         ]
     return agg.select("country", "year", "d_type", *shares)
+
+
+def country_summary_by_zoom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country summary built from tiles of zoom 9 to 13, to show how the tile size moves
+    the weighted speeds.
+
+    Each level comes from the zoom pyramid (raw rows rolled up once, coarser
+    levels from those partial sums, population rolled up to the same zoom); a
+    tile is placed at the north-west corner of its own zoom's tile.
+    """
+    pyramid = tile_jobs.zoom_pyramid_job(spark, tables_dir)
+    located = locate_tiles(pyramid, tables.boundaries(spark, tables_dir))
+    return weighted_speeds(located, ["zoom", "country", "year", "d_type"]).select(
+        "zoom", "country", "year", "d_type", "avg_d_mbps", "avg_d_mbps_w", "k_tests"
+    )
+
+
+def devices_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, year and type: summed devices of its tiles and devices per 1,000 people,
+    with the population estimate of the country's first feature."""
+    annual = tile_jobs.annual_tiles_table(spark, tables_dir)
+    bounds = tables.boundaries(spark, tables_dir)
+    devices = upload_latency(locate_tiles(annual, bounds), ["country", "year", "d_type"]).select(
+        "country", "year", "d_type", "devices"
+    )
+    firsts = bounds.groupBy(F.col("name_en").alias("country")).agg(F.min_by("pop_est", "feature_id").alias("pop_est"))
+    out = devices.join(broadcast_if_small(firsts), "country", "left")
+    per_1000 = safe_divide(F.lit(1000.0) * F.col("devices"), F.col("pop_est").cast("double"))
+    return out.select("country", "year", "d_type", "devices", "pop_est", round_half_even(per_1000).alias("devices_per_1000"))
