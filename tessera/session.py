@@ -44,15 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     not be visible to the other executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
+    current = sc._jsc.sc().getCheckpointDir()
+    context_dir = current.get() if current.isDefined() else None
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None) or context_dir
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
-        root = sc._jsc.sc().getCheckpointDir().get()
+        root = tempfile.mkdtemp(prefix="tessera-")
+    if not context_dir:
+        # DataFrame.checkpoint() writes below the context's folder; name the same place.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
