@@ -9,6 +9,7 @@ read back, so the returned plan starts from the written files.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,6 +229,10 @@ def available_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.available_periods(spark, tables.speed_tiles(spark, tables_dir))
 
 
+# Deliveries published before this instant form the initial build; later ones are merged.
+MERGE_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
+
+
 def merge_annual_tiles(
     spark: SparkSession,
     raw: DataFrame,
@@ -255,7 +260,7 @@ def merge_annual_tiles(
 def annual_tiles_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual tiles built from deliveries published before 2023-01-01 UTC, then the later
     deliveries merged in place, rewriting only the year-type partitions they touch."""
-    cutoff = F.lit("2023-01-01 00:00:00").cast("timestamp")
+    cutoff = F.lit(MERGE_CUTOFF)
     out_path = f"{run_folder(spark, 'annual_tiles_incremental_merge')}/annual_tiles"
     raw = tables.speed_tiles(spark, tables_dir)
     pop = tables.pop_tiles(spark, tables_dir)
