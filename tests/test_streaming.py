@@ -51,7 +51,8 @@ def _same(a, b):
 @pytest.fixture(scope="module")
 def deliveries_split(data_root):
     parts = _version_files(tables.table_path(os.path.join(data_root, "odd"), "speed_tiles"))
-    # Newer versions of republished files arrive first; the older ones come later.
+    # Consecutive versions of a republished file land in different halves, so
+    # across the tests a newer version arrives both before and after an older one.
     first = [p for i, p in enumerate(parts) if i % 2 == 0]
     second = [p for i, p in enumerate(parts) if i % 2 == 1]
     return first, second
@@ -117,3 +118,33 @@ def test_delivery_totals_with_restart(spark, data_root, tmp_path, deliveries_spl
     for f, (p, n) in latest.items():
         assert got[f]["published_at"] == p and got[f]["rows"] == n
         assert got[f]["versions"] == sum(1 for r in whole if r["source_file"] == f)
+
+
+def test_late_older_version_rewrites_nothing(spark, data_root, tmp_path):
+    tables_dir = os.path.join(data_root, "odd")
+    parts = _version_files(tables.table_path(tables_dir, "speed_tiles"))
+    versions_per_file = {}
+    for f, p, _ in parts:
+        versions_per_file.setdefault(f, []).append(p)
+    republished = next(f for f, ps in versions_per_file.items() if len(ps) > 1)
+    newest_first = [x for x in parts if not (x[0] == republished and x[1] != max(versions_per_file[republished]))]
+    older = [x for x in parts if x[0] == republished and x[1] != max(versions_per_file[republished])]
+    src, state, out = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "annual")
+    pop = tables.pop_tiles(spark, tables_dir)
+    _feed(src, newest_first, 0)
+    refresh.run_annual_refresh(spark, src, pop, state, out, max_files_per_trigger=20)
+
+    def listing():
+        found = {}
+        for root, _, names in os.walk(out):
+            if "zoom=" in root:
+                found[os.path.relpath(root, out)] = sorted(n for n in names if n.endswith(".parquet"))
+        return found
+
+    before = listing()
+    _feed(src, older, len(newest_first))
+    refresh.run_annual_refresh(spark, src, pop, state, out)
+    assert listing() == before
+    key = ["quadkey", "year", "d_type"]
+    got = files.scan_annual_tiles(spark, out)
+    _same(_rows(got, key), _rows(annual_tiles_table(spark, tables_dir).select(*got.columns), key))
