@@ -43,15 +43,29 @@ def raw_tile_stream(spark: SparkSession, source_path: str, max_files_per_trigger
     """speed_tiles rows as a stream from the Parquet files under ``source_path``.
 
     ``source_path`` is a folder of delivery files, or a single Parquet file, in
-    which case its folder is watched for files of that name only.
+    which case its folder is watched for files of that name only. Files may be
+    exports of the speed_tiles table or deliveries as published (named
+    ``YYYY-MM-01_performance_TYPE_tiles.parquet``, measures as text). The file
+    source reads each file name once, so a delivery republished in place under
+    the same name needs a batch rebuild (``build_annual_tiles``).
     """
     reader = spark.readStream.schema(tables.SPEED_TILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if not _is_directory(spark, source_path):
         folder, _, name = source_path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source_path)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(source_path)
+    # Files laid out as published carry neither column: the file name is the
+    # delivered file and its modification time the publication time.
+    named = F.regexp_extract(F.col("_metadata.file_path"), r"([0-9]{4}-[0-9]{2}-01_performance_[a-z]+_tiles\.parquet)", 1)
+    return stream.withColumns(
+        {
+            "source_file": F.coalesce(F.col("source_file"), F.when(named != "", named)),
+            "published_at": F.coalesce(F.col("published_at"), F.col("_metadata.file_modification_time")),
+        }
+    )
 
 
 def batch_partials(batch: DataFrame, zoom: int = POPULATION_ZOOM) -> DataFrame:

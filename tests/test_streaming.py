@@ -148,3 +148,21 @@ def test_late_older_version_rewrites_nothing(spark, data_root, tmp_path):
     key = ["quadkey", "year", "d_type"]
     got = files.scan_annual_tiles(spark, out)
     _same(_rows(got, key), _rows(annual_tiles_table(spark, tables_dir).select(*got.columns), key))
+
+
+def test_published_files_get_name_and_time_from_the_file(spark, data_root, tmp_path):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    parts = _version_files(tables.table_path(tables_dir, "speed_tiles"))
+    latest = {}
+    for f, p, part in parts:
+        if f not in latest or p > latest[f][0]:
+            latest[f] = (p, part)
+    src = str(tmp_path / "published")
+    os.makedirs(src)
+    for f, (_, part) in latest.items():
+        pq.write_table(part.drop(["source_file", "published_at"]), os.path.join(src, f))
+    out = str(tmp_path / "annual")
+    refresh.run_annual_refresh(spark, src, tables.pop_tiles(spark, tables_dir), str(tmp_path / "state"), out, 10)
+    key = ["quadkey", "year", "d_type"]
+    got = files.scan_annual_tiles(spark, out)
+    _same(_rows(got, key), _rows(annual_tiles_table(spark, tables_dir).select(*got.columns), key))
