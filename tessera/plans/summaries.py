@@ -18,6 +18,7 @@ from tessera.functions.numbers import round_half_even, safe_divide
 from tessera.functions.quadkey import quadkey_point
 from tessera.operators.binning import equal_width_histogram
 from tessera.operators.joins import broadcast_if_small
+from tessera.operators.quantiles import weighted_quantile
 from tessera.operators.spatial import (
     assign_points,
     assign_points_left,
@@ -342,3 +343,22 @@ def devices_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = devices.join(broadcast_if_small(firsts), "country", "left")
     per_1000 = safe_divide(F.lit(1000.0) * F.col("devices"), F.col("pop_est").cast("double"))
     return out.select("country", "year", "d_type", "devices", "pop_est", round_half_even(per_1000).alias("devices_per_1000"))
+
+
+def population_weighted_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, year and type: the tile download speed below which half of the people
+    in tested tiles live (tiles weighted by population), and that population.
+
+    Computed exactly with range-partitioned running sums, so a country holding
+    most tiles is split across tasks instead of sorted in one.
+    """
+    annual = tile_jobs.annual_tiles_table(spark, tables_dir)
+    located = locate_tiles(annual, tables.boundaries(spark, tables_dir))
+    med = weighted_quantile(located, ["country", "year", "d_type"], "avg_d_kbps", "pop_2020", 0.5, "_kbps")
+    return med.select(
+        "country",
+        "year",
+        "d_type",
+        F.col("total_weight").alias("pop_total"),
+        round_half_even(F.col("_kbps") / F.lit(1000.0)).alias("median_d_mbps"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.quadkey import lonlat_to_quadkey, quadkey_from_xy, quadkey_point, tile_x, tile_y
 from tessera.operators.binning import equal_width_histogram
+from tessera.operators.quantiles import weighted_quantile
 from tessera.operators.weighting import weighted_speeds
 from tessera.plans.summaries import country_summary_frame
 from tessera.plans.tiles import annual_tiles_table, zoom_pyramid_job
@@ -69,3 +70,30 @@ def test_repartitioning_changes_nothing(spark, data_root):
     a = country_summary_frame(annual, bounds)
     b = country_summary_frame(annual.repartition(3, "year").sortWithinPartitions(F.rand(7)), bounds)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 50),
+                          st.one_of(st.none(), st.floats(0, 100, allow_nan=False))), min_size=1, max_size=80),
+       st.sampled_from([0.1, 0.5, 0.9, 1.0]))
+def test_weighted_quantile_equals_brute_force(spark, rows, q):
+    df = spark.createDataFrame([(g, float(v), w) for g, v, w in rows], "g string, v double, w double")
+    got = {r["g"]: (r["total_weight"], r["quantile"]) for r in weighted_quantile(df, ["g"], "v", "w", q).collect()}
+    want = {}
+    for g in {g for g, _, _ in rows}:
+        pairs = sorted((float(v), w) for gg, v, w in rows if gg == g and w is not None and w > 0)
+        if not pairs:
+            continue
+        total = sum(w for _, w in pairs)
+        per_value = {}
+        for v, w in pairs:
+            per_value[v] = per_value.get(v, 0.0) + w
+        cum, answer = 0.0, None
+        for v in sorted(per_value):
+            if cum < q * total:
+                answer = v
+            cum += per_value[v]
+        want[g] = (total, answer)
+    assert got.keys() == want.keys()
+    for g, (total, answer) in want.items():
+        assert math.isclose(got[g][0], total, rel_tol=1e-9, abs_tol=1e-9) and got[g][1] == answer
