@@ -22,7 +22,7 @@ from tessera.session import run_folder
 from tessera.sources import deliveries, files, tables
 
 
-def typed_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-version raw rows with periods and numeric measures."""
     return deliveries.current_typed_tiles(tables.speed_tiles(spark, tables_dir))
 
@@ -35,7 +35,7 @@ def typed_quarterly_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarterly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zoom-16 tiles rolled up to zoom-13 tiles per quarter, means weighted by tests."""
-    typed = deliveries.select_periods(typed_tiles(spark, tables_dir))
+    typed = deliveries.select_periods(current_tiles(spark, tables_dir))
     return rollup_quarter(typed).select(
         "quadkey", "year", "quarter", "d_type", "avg_d_kbps", "avg_u_kbps", "avg_lat_ms", "tests", "devices"
     )
@@ -115,7 +115,7 @@ def tile_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zoom_pyramid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual tiles at zooms 9 to 13 (the years and types of the annual tiles), each with
     population rolled up to the same zoom."""
-    typed = deliveries.select_periods(typed_tiles(spark, tables_dir), deliveries.DEFAULT_YEARS, deliveries.DEFAULT_TYPES)
+    typed = deliveries.select_periods(current_tiles(spark, tables_dir), deliveries.DEFAULT_YEARS, deliveries.DEFAULT_TYPES)
     return zoom_pyramid(typed, tables.pop_tiles(spark, tables_dir), (9, 10, 11, 12, 13))
 
 
