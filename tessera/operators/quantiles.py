@@ -30,20 +30,30 @@ from tessera.session import materialize
 
 
 def weighted_quantile(
-    df: DataFrame, keys: Sequence[str], value: str, weight: str, q: float = 0.5, out: str = "quantile"
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    q: float = 0.5,
+    out: str = "quantile",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per ``keys``: the weighted ``q``-quantile of ``value`` and the total weight.
 
     ``q`` is in (0, 1]. Rows with a null value or a non-positive (or null)
     weight are ignored; a group with no such row has no output row. Columns:
-    keys, ``total_weight``, ``out``.
+    keys, ``total_weight``, ``out``. ``partitions`` (default: the session's
+    shuffle partitions) is given to the range partitioning explicitly, so
+    adaptive execution does not merge the ranges of a large group back into
+    one task.
     """
     keys = list(keys)
     w = F.col(weight)
     rows = df.where(F.col(value).isNotNull() & w.isNotNull() & (w > 0))
     per_value = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(
-        per_value.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
+        per_value.repartitionByRange(n, *keys, value).withColumn("_pid", F.spark_partition_id())
     )
     per_part = ranged.groupBy(*keys, "_pid").agg(F.sum("_w").alias("_pw"))
     order = Window.partitionBy(*keys).orderBy("_pid")

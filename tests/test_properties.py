@@ -97,3 +97,18 @@ def test_weighted_quantile_equals_brute_force(spark, rows, q):
     assert got.keys() == want.keys()
     for g, (total, answer) in want.items():
         assert math.isclose(got[g][0], total, rel_tol=1e-9, abs_tol=1e-9) and got[g][1] == answer
+
+
+def test_weighted_quantile_splits_a_hot_group(spark):
+    ids = spark.range(20000)
+    df = ids.select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.lit("cold")).alias("g"),
+        (F.col("id") * 7919 % 10007).cast("double").alias("v"),
+        F.lit(1.0).alias("w"),
+    )
+    ranged = df.groupBy("g", "v").agg(F.sum("w").alias("w")).repartitionByRange(8, "g", "v")
+    parts = ranged.withColumn("p", F.spark_partition_id()).where("g = 'hot'").select("p").distinct().count()
+    assert parts > 1
+    got = {r["g"]: r["quantile"] for r in weighted_quantile(df, ["g"], "v", "w", 0.5, partitions=8).collect()}
+    values = sorted(r["v"] for r in df.where("g = 'hot'").select("v").collect())
+    assert got["hot"] == values[(len(values) + 1) // 2 - 1]
