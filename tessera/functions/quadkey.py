@@ -109,3 +109,22 @@ def lonlat_to_quadkey(lon: str | Column, lat: str | Column, zoom: int = POPULATI
 def is_valid_quadkey(quadkey: str | Column, zoom: int) -> Column:
     """True when the key has exactly ``zoom`` digits from 0 to 3."""
     return F.coalesce(_col(quadkey).rlike(f"^[0-3]{{{zoom}}}$"), F.lit(False))
+
+
+# Mean Earth radius in kilometres, for tile areas.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def tile_area_km2(quadkey: str | Column) -> Column:
+    """Area of a quadkey's tile on the sphere, in square kilometres.
+
+    A web-mercator tile is a longitude-latitude rectangle, so its area is
+    R^2 * (2 pi / 2^zoom) * (sin(north) - sin(south)).
+    """
+    qk = _col(quadkey)
+    n = F.pow(F.lit(2.0), F.length(qk))
+    y = tile_y(qk)
+    north = F.radians(F.degrees(F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - F.lit(2.0) * y / n)))))
+    south = F.radians(F.degrees(F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - F.lit(2.0) * (y + F.lit(1)) / n)))))
+    width = F.lit(2 * math.pi) / n
+    return F.lit(EARTH_RADIUS_KM**2) * width * (F.sin(north) - F.sin(south))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.numbers import round_half_even, safe_divide
-from tessera.functions.quadkey import quadkey_point
+from tessera.functions.quadkey import quadkey_point, tile_area_km2
 from tessera.operators.binning import equal_width_histogram
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.quantiles import weighted_quantile
@@ -362,3 +362,27 @@ def population_weighted_median(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("total_weight").alias("pop_total"),
         round_half_even(F.col("_kbps") / F.lit(1000.0)).alias("median_d_mbps"),
     )
+
+
+# Population density, in people per square kilometre, from which a tile counts
+# as urban (the usual threshold of an urban cluster).
+URBAN_DENSITY = 300.0
+
+
+def urban_rural_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, year and type: both weighted speeds and tests of urban and of rural tiles.
+
+    A zoom-13 tile is urban when its 2020 population per square kilometre
+    (tile area on the sphere) reaches 300; tiles without population are rural.
+    """
+    annual = tile_jobs.annual_tiles_table(spark, tables_dir)
+    density = F.coalesce(F.col("pop_2020"), F.lit(0.0)) / tile_area_km2("quadkey")
+    classed = annual.withColumn(
+        "settlement", F.when(density >= F.lit(URBAN_DENSITY), F.lit("urban")).otherwise(F.lit("rural"))
+    )
+    located = locate_tiles(classed, tables.boundaries(spark, tables_dir))
+    keys = ["country", "year", "d_type", "settlement"]
+    agg = located.groupBy(*keys).agg(*weighted_speed_columns(), F.count(F.lit(1)).alias("tiles"))
+    return finish_weighted_speeds(agg).select(
+        *keys, F.col("tiles").cast("bigint"), "avg_d_mbps", "avg_d_mbps_w", "k_tests"
+    )

@@ -156,3 +156,12 @@ def test_labels(spark):
         ("Arda (0%)", "▼ 3", "No Data"),
         ("Bel (0%)", "➖", "45.3 Mbps"),
     ]
+
+
+def test_tile_areas_cover_the_grid(spark):
+    from tessera.functions.quadkey import EARTH_RADIUS_KM, MAX_LATITUDE, tile_area_km2
+
+    df = spark.createDataFrame([(q,) for q in "0123"], "quadkey string")
+    total = df.select(F.sum(tile_area_km2("quadkey"))).first()[0]
+    want = 4 * math.pi * EARTH_RADIUS_KM**2 * math.sin(math.radians(MAX_LATITUDE))
+    assert math.isclose(total, want, rel_tol=1e-6)
