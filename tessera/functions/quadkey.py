@@ -40,18 +40,9 @@ def tile_y(quadkey: str | Column) -> Column:
     return F.conv(F.translate(_col(quadkey), "0123", "0011"), 2, 10).cast("bigint")
 
 
-def tile_lon(x: str | Column, zoom: int, offset: float = 0.0) -> Column:
-    """Longitude of the west edge of column ``x`` (``offset`` 0.5 gives the centre)."""
-    n = float(2**zoom)
-    return (_col(x) + F.lit(offset)) / F.lit(n) * F.lit(360.0) - F.lit(180.0)
-
-
-def tile_lat(y: str | Column, zoom: int, offset: float = 0.0) -> Column:
-    """Latitude of the north edge of row ``y`` (``offset`` 0.5 gives the centre)."""
-    n = float(2**zoom)
-    return F.degrees(
-        F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - F.lit(2.0) * (_col(y) + F.lit(offset)) / F.lit(n))))
-    )
+def _row_latitude(y: Column, n: Column) -> Column:
+    """Latitude in degrees of the top of (fractional) tile row ``y`` of ``n`` rows."""
+    return F.degrees(F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - F.lit(2.0) * y / n))))
 
 
 def quadkey_point(quadkey: str | Column, anchor: str = "nw") -> tuple[Column, Column]:
@@ -67,8 +58,7 @@ def quadkey_point(quadkey: str | Column, anchor: str = "nw") -> tuple[Column, Co
     x = tile_x(qk) + F.lit(offset)
     y = tile_y(qk) + F.lit(offset)
     lon = x / n * F.lit(360.0) - F.lit(180.0)
-    lat = F.degrees(F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - F.lit(2.0) * y / n))))
-    return lon, lat
+    return lon, _row_latitude(y, n)
 
 
 def lonlat_to_tile_xy(lon: str | Column, lat: str | Column, zoom: int) -> tuple[Column, Column]:
@@ -124,7 +114,7 @@ def tile_area_km2(quadkey: str | Column) -> Column:
     qk = _col(quadkey)
     n = F.pow(F.lit(2.0), F.length(qk))
     y = tile_y(qk)
-    north = F.radians(F.degrees(F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - F.lit(2.0) * y / n)))))
-    south = F.radians(F.degrees(F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - F.lit(2.0) * (y + F.lit(1)) / n)))))
+    north = F.radians(_row_latitude(y, n))
+    south = F.radians(_row_latitude(y + F.lit(1), n))
     width = F.lit(2 * math.pi) / n
     return F.lit(EARTH_RADIUS_KM**2) * width * (F.sin(north) - F.sin(south))
