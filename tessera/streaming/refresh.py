@@ -77,15 +77,11 @@ def batch_partials(batch: DataFrame, zoom: int = POPULATION_ZOOM) -> DataFrame:
 
 def rebuild_annual(
     spark: SparkSession, partials_path: str, touched: list[tuple[str, int]], pop: DataFrame, out_path: str
-) -> DataFrame:
+) -> DataFrame | None:
     """Rebuild the annual tiles of the ``touched`` (d_type, year) partitions from the state table."""
     if not touched:
         return None
-    part = spark.read.parquet(partials_path)
-    cond = F.lit(False)
-    for d_type, year in touched:
-        cond = cond | ((F.col("d_type") == d_type) & (F.col("year") == int(year)))
-    part = part.where(cond)
+    part = spark.read.parquet(partials_path).where(_period_filter(touched))
     latest = part.groupBy("source_file").agg(F.max("published_at").alias("published_at"))
     current = part.join(broadcast_if_small(latest), ["source_file", "published_at"], "left_semi")
     merged = finish_means(current.groupBy("quadkey", "year", "d_type").agg(*merge_sum_columns()))
@@ -96,15 +92,30 @@ def rebuild_annual(
     return annual
 
 
+def _period_filter(periods: list[tuple[str, int]]):
+    """A partition filter on (d_type, year) pairs, so state reads prune to those folders."""
+    cond = F.lit(False)
+    for d_type, year in periods:
+        cond = cond | ((F.col("d_type") == d_type) & (F.col("year") == int(year)))
+    return cond
+
+
 def touched_partitions(spark: SparkSession, batch_part: DataFrame, partials_path: str) -> list[tuple[str, int]]:
     """(d_type, year) of files whose current version got rows in this batch.
 
     A batch that only brings an older version of a file (published before the
     version already seen) touches nothing. The result has at most one row per
-    year and type.
+    year and type, and the stored state is read only for the periods of this
+    batch.
     """
     batch_versions = batch_part.groupBy("d_type", "year", "source_file").agg(F.max("published_at").alias("_b"))
-    stored = spark.read.parquet(partials_path).groupBy("source_file").agg(F.max("published_at").alias("_s"))
+    periods = [(r["d_type"], int(r["year"])) for r in batch_versions.select("d_type", "year").distinct().collect()]
+    stored = (
+        spark.read.parquet(partials_path)
+        .where(_period_filter(periods))
+        .groupBy("source_file")
+        .agg(F.max("published_at").alias("_s"))
+    )
     fresh = batch_versions.join(stored, "source_file", "left").where(
         F.col("_s").isNull() | (F.col("_b") >= F.col("_s"))
     )
