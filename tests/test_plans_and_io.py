@@ -174,3 +174,35 @@ def test_incremental_merge_rewrites_only_touched_partitions(spark, data_root, tm
     want = annual_tiles_frame(deliveries.select_periods(deliveries.current_typed_tiles(raw)), pop)
     got = files.scan_annual_tiles(spark, out)
     assert got.count() == want.count()
+
+
+def test_flat_delivery_folder_with_mixed_measure_types(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tessera.sources import layout
+
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    # Made-up rows: an older delivery with numeric measures, a newer one with text.
+    old = pa.table({"quadkey": ["0123012301230123"], "avg_d_kbps": [1000.0], "avg_u_kbps": [None],
+                    "avg_lat_ms": [12.0], "tests": [3], "devices": [1]})
+    new = pa.table({"quadkey": ["0123012301230120", None], "avg_d_kbps": [" 2000 ", "n/a"],
+                    "avg_u_kbps": ["10", "NaN"], "avg_lat_ms": ["5.0", ""], "tests": [2, None], "devices": [1, 1]})
+    pq.write_table(old, str(folder / "2020-01-01_performance_fixed_tiles.parquet"))
+    pq.write_table(new, str(folder / "2020-04-01_performance_fixed_tiles.parquet"))
+    found = layout.scan_available_periods(spark, str(folder), years=[2020], d_types=["fixed"])
+    assert [(y, q, t) for y, q, t, _ in found] == [(2020, 1, "fixed"), (2020, 2, "fixed")]
+    with pytest.raises(FileNotFoundError):
+        layout.scan_available_periods(spark, str(folder), years=[1990], d_types=["fixed"])
+    raw = layout.scan_quarterly_tiles(spark, str(folder), years=[2020], d_types=["fixed"])
+    typed = deliveries.typed_quarterly_tiles(raw)
+    rows = sorted((tuple(r) for r in typed.collect()), key=str)
+    assert rows == sorted(
+        [
+            ("0123012301230123", 1000.0, None, 12.0, 3, 1, 2020, 1, "fixed"),
+            ("0123012301230120", 2000.0, 10.0, 5.0, 2, 1, 2020, 2, "fixed"),
+            (None, None, None, None, None, 1, 2020, 2, "fixed"),
+        ],
+        key=str,
+    )
