@@ -206,3 +206,26 @@ def test_flat_delivery_folder_with_mixed_measure_types(spark, tmp_path):
         ],
         key=str,
     )
+
+
+def test_geojson_polygons_and_multipolygons(spark, tmp_path):
+    from tessera.sources import layout
+
+    # A made-up two-feature layer: one Polygon with a hole, one MultiPolygon.
+    doc = (
+        '{"type":"FeatureCollection","features":['
+        '{"type":"Feature","properties":{"NAME_EN":"Alpha","REGION_WB":"R","POP_EST":5,"GDP_MD_EST":null,'
+        '"ISO_N3":"004","WB_A3":"ALP"},"geometry":{"type":"Polygon","coordinates":'
+        '[[[0,0],[4,0],[4,4],[0,4],[0,0]],[[1,1],[2,1],[2,2],[1,2],[1,1]]]}},'
+        '{"type":"Feature","properties":{"NAME_EN":"Beta","REGION_WB":null,"POP_EST":7,"GDP_MD_EST":1.5,'
+        '"ISO_N3":"-99","WB_A3":null},"geometry":{"type":"MultiPolygon","coordinates":'
+        '[[[[10,0],[11,0],[11,1],[10,0]]],[[[20,0],[21,0],[21,1],[20,0]]]]}}]}'
+    )
+    path = tmp_path / "layer.geojson"
+    path.write_text(doc)
+    rows = {r["feature_id"]: r for r in layout.scan_boundaries_geojson(spark, str(path)).collect()}
+    assert rows[1]["name_en"] == "Alpha" and rows[1]["iso_n3"] == "004" and rows[1]["gdp_md_est"] is None
+    assert len(rows[1]["geometry"]) == 1 and len(rows[1]["geometry"][0]) == 2
+    assert rows[1]["geometry"][0][1][0] == [1.0, 1.0]
+    assert rows[2]["region_wb"] is None and len(rows[2]["geometry"]) == 2
+    assert rows[2]["geometry"][1][0][0] == [20.0, 0.0]
