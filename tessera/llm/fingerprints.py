@@ -4,24 +4,22 @@ A text is broken into paragraphs, long ones at their sentence ends, and every
 distinct paragraph is hashed into three cells of a small table. Subtracting
 two tables cancels what the versions share; what remains is peeled, cell by
 cell, into the digests of the paragraphs that differ. When too many differ for
-the table, the digests are spread over eight times as many tables and compared
-again.
+the tables, larger ones are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bind, store
-
 PARAGRAPH_ENDS = r"\n+|(?<=[.!?]) +"
-ROW_CELLS = 8
 ROWS = 3
-#: Paragraphs peeled from one table at most; more count as a failure, and the tables grow.
-PEELED = 12
-#: How often the number of tables is multiplied by eight; beyond, the digests are compared directly.
-RETRIES = 4
+ROW_CELLS = 8
+_WORD = (1 << 64) - 1
+
+Table = list[list[int]]  # cells of [count, xor of digests, xor of their checksums]
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -30,95 +28,89 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-# Every cell of a table: the bits of a digest that choose its slot in one row, and their value.
-_PLACES = "array({})".format(
-    ", ".join(
-        f"named_struct('mask', {ROW_CELLS - 1 << 5 * row}L, 'bits', {slot << 5 * row}L)"
-        for row in range(ROWS)
-        for slot in range(ROW_CELLS)
-    )
-)
-
-
-def sketch(digests: str) -> str:
-    """SQL for the table of cells of a digest array: count, xor of the digests, xor of their checksums."""
-    return f"""
-        transform({_PLACES}, place ->
-            transform(array(filter({digests}, d -> (d & place.mask) = place.bits)), held -> named_struct(
-                'count', size(held),
-                'keys', aggregate(held, 0L, (total, d) -> total ^ d),
-                'checks', aggregate(held, 0L, (total, d) -> total ^ xxhash64(d)),
-                'mask', place.mask,
-                'bits', place.bits))[0])"""
-
-
-def _without(cell: str, other: str) -> str:
-    return f"""named_struct('count', {cell}.count - {other}.count, 'keys', {cell}.keys ^ {other}.keys,
-        'checks', {cell}.checks ^ {other}.checks, 'mask', {cell}.mask, 'bits', {cell}.bits)"""
-
-
-def peel(cells: str, most: str) -> str:
-    """SQL for the digests left in a difference of two tables, or null if they can't all be told apart.
+def checksum(digest: int) -> int:
+    """A second hash that tells whether a cell holds one digest or the xor of several."""
+    return ((digest ^ digest >> 29) * 0xBF58476D1CE4E5B9 & _WORD) >> 16
+
+
+def cells(digest: int, width: int) -> list[int]:
+    """The digest's cell in each row of ``width`` cells."""
+    return [row * width + (digest >> 21 * row & 0x1FFFFF) % width for row in range(ROWS)]
+
+
+def sketch(digests: Iterable[int], width: int = ROW_CELLS) -> Table:
+    """The table of a set of digests."""
+    table = [[0, 0, 0] for _ in range(ROWS * width)]
+    for digest in digests:
+        check = checksum(digest)
+        for place in cells(digest, width):
+            cell = table[place]
+            cell[0] += 1
+            cell[1] ^= digest
+            cell[2] ^= check
+    return table
+
+
+def peel(table: Table, other: Table) -> set[int] | None:
+    """The digests that only one of two tables of equal size holds, or None if they can't all be told apart."""
+    width = len(table) // ROWS
+    left = [[a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]] for a, b in zip(table, other, strict=True)]
+    waiting, found = list(range(len(left))), set()
+    while waiting:
+        count, digest, check = left[waiting.pop()]
+        if count in (1, -1) and check == checksum(digest):
+            found.add(digest)
+            for place in cells(digest, width):
+                cell = left[place]
+                cell[0] -= count
+                cell[1] ^= digest
+                cell[2] ^= check
+                waiting.append(place)
+    return None if any(map(any, left)) else found
+
+
+def differing_digests(a: list[int], b: list[int]) -> set[int]:
+    """Compare tables that grow fourfold until all differing digests are recovered.
+
+    Tables with twelve cells for each digest all but surely suffice; if even
+    they fail, the digests themselves are compared.
+    """
+    width = ROW_CELLS
+    while width <= 4 * max(len(a) + len(b), ROW_CELLS):
+        found = peel(sketch(a, width), sketch(b, width))
+        if found is not None:
+            return found
+        width *= 4
+    return set(a) ^ set(b)
 
-    ``most`` bounds how many digests can be left.
 
-    A cell with a single digest is known by its checksum; taking that digest
-    out of its other cells may leave single ones there.
-    """
-    return f"""
-        aggregate(sequence(1, least({PEELED}, {most})), named_struct('cells', {cells}, 'found', cast(array() as array<bigint>)),
-            (state, step) -> transform(
-                array(get(filter(state.cells, c -> abs(c.count) = 1 and xxhash64(c.keys) = c.checks), 0)),
-                one -> if(one is null, state, named_struct(
-                    'cells', transform(state.cells, c -> if((one.keys & c.mask) = c.bits, {_without("c", "one")}, c)),
-                    'found', concat(state.found, array(one.keys)))))[0],
-            state -> if(forall(state.cells, c -> c.count = 0 and c.keys = 0 and c.checks = 0), state.found, null))"""
-
-
-def differing_digests(a: str, b: str) -> str:
-    """SQL for the digests that only one of two digest columns holds."""
-
-    def attempt(retry: int) -> str:
-        tables = 8**retry
-        part = "filter({}, d -> (d & {}L) = number)".format if retry else "{}".format
-        left, right = (part(digests, tables - 1 << 20) for digests in (a, b))
-        difference = f"zip_with({sketch('own.a')}, {sketch('own.b')}, (x, y) -> {_without('x', 'y')})"
-        numbers = f"sequence(0L, {tables - 1 << 20}L, {1 << 20}L)"
-        return f"""flatten(transform({numbers}, number -> transform(array(named_struct('a', {left}, 'b', {right})), own ->
-            if(size(own.a) + size(own.b) = 0, cast(array() as array<bigint>),
-               {peel(difference, "size(own.a) + size(own.b)")}))[0]))"""
-
-    attempts = ", ".join(attempt(retry) for retry in range(RETRIES))
-    return f"coalesce({attempts}, concat(array_except({a}, {b}), array_except({b}, {a})))"
-
-
-def likeness(a: str, b: str) -> Column:
+def likeness(a: list[int], b: list[int]) -> float:
     """Shared part of all distinct paragraphs, from 0 to 1; two texts without paragraphs are alike."""
-    total = F.size(a) + F.size(b)
-    shared = bind(F.size(F.expr(differing_digests(a, b))), lambda n: (total - n) / (total + n))
-    return F.when(total == 0, 1.0).otherwise(shared)
+    differing, total = len(differing_digests(a, b)), len(a) + len(b)
+    return (total - differing) / (total + differing) if total else 1.0
 
 
-def fingerprint(digests: str) -> Column:
+def fingerprint(digests: list[int]) -> str:
     """The smallest table as text: the number of digests, then count and digest sum of every cell."""
-    cells = f"transform({sketch(digests)}, c -> concat(c.count, ':', lower(hex(c.keys))))"
-    return F.expr(f"concat_ws('.', size({digests}), array_join({cells}, '.'))")
+    return ".".join([str(len(digests)), *[f"{count}:{keys:x}" for count, keys, _ in sketch(digests)]])
 
 
 def compare_versions(texts: DataFrame) -> DataFrame:
-    """Fingerprint ``text``, ``edited`` and ``next`` of every row and compare the first with the others.
+    """Fingerprint ``text`` and ``edited`` of every row, and compare ``text`` with ``edited`` and ``next``.
 
     Adds fingerprint, edited_fingerprint, near_edited and near_next, in place
     of the three texts. Null texts are empty.
     """
-    digests = texts.select(
-        "*", *[paragraph_digests(F.col(name)).alias(f"__{name}") for name in ("text", "edited", "next")]
-    ).drop("text", "edited", "next")
-    digests = store(digests, "paragraph-digests")
-    return digests.select(
-        "*",
-        fingerprint("__text").alias("fingerprint"),
-        fingerprint("__edited").alias("edited_fingerprint"),
-        likeness("__text", "__edited").alias("near_edited"),
-        likeness("__text", "__next").alias("near_next"),
-    ).drop("__text", "__edited", "__next")
+
+    @F.pandas_udf("fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    def compared(text, edited, following):
+        import pandas as pd
+
+        rows = []
+        for arrays in zip(text, edited, following, strict=True):
+            own, changed, other = ([int(d) & _WORD for d in digests] for digests in arrays)
+            rows.append((fingerprint(own), fingerprint(changed), likeness(own, changed), likeness(own, other)))
+        return pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    digests = [paragraph_digests(F.col(name)) for name in ("text", "edited", "next")]
+    return texts.withColumn("__c", compared(*digests)).select("*", "__c.*").drop("text", "edited", "next", "__c")
