@@ -73,12 +73,13 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def short_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, n, shingle): the short lists of every document that can still have a partner.
+    """(doc_id, n, common, shingle): the short lists of every document that can still have a partner.
 
     A list's length is the number of sets that hold its shingle. A document
     stays if enough of its sampled shingles occur elsewhere too, and keeps
     what its longest lists leave over; any two linked documents keep a list in
-    common.
+    common. ``common`` is the mean length of a document's lists: large for a text
+    that many others were made from.
     """
     sampled = sets.select(
         "doc_id", "n", F.explode(F.slice("shingles", 1, F.greatest(sample_size(F.col("n"), percent), F.lit(1)))).alias("shingle")
@@ -99,9 +100,10 @@ def short_lists(sets: DataFrame, percent: int) -> DataFrame:
         .select(
             "doc_id",
             "n",
+            (F.aggregate("lists", F.lit(0).cast("long"), lambda total, x: total + x["length"]) / F.col("n")).alias("common"),
             F.explode(F.slice("lists", 1, sample_size(F.col("n"), percent) - shared + 1 - alone)).alias("list"),
         )
-        .select("doc_id", "n", F.col("list.shingle").alias("shingle"))
+        .select("doc_id", "n", "common", F.col("list.shingle").alias("shingle"))
     )
 
 
@@ -153,8 +155,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = store(shingle_sets(docs.join(broadcast_if_bounded(suspects), "doc_id", "left_semi")), "shingle-sets")
     lists = store(short_lists(sets, SECOND_MARGIN), "short-lists")
 
-    # Every document is compared with the first one of each of its short lists ...
-    heads = lists.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("head"))
+    # Every document is compared with the most common text of each of its short lists ...
+    heads = lists.groupBy("shingle").agg(F.max(F.struct("common", "doc_id", "n")).alias("head"))
     stars = (
         lists.join(heads, "shingle")
         .filter((F.col("doc_id") != F.col("head.doc_id")) & similar_size("n", "head.n"))

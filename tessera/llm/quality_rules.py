@@ -137,7 +137,7 @@ def peer_fences(measured: DataFrame) -> DataFrame:
     merged = [F.kll_merge_agg_double(name, F.lit(SKETCH_K)).alias(name) for name in SLACK]
     groups = store(groups, "quality-sketches")
     langs = groups.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    corpus = groups.agg(*merged)
+    corpus = groups.groupBy(F.lit(0).alias("all")).agg(*merged)
 
     def fences(peers: DataFrame, *keys: str) -> DataFrame:
         def fence(name: str) -> Column:
