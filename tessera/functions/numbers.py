@@ -17,17 +17,19 @@ def _col(c: str | Column) -> Column:
 
 def is_finite_number_text(c: str | Column) -> Column:
     """True when the trimmed text is a finite number; false for null or bad text."""
-    return F.coalesce(F.trim(_col(c)).rlike(FINITE_NUMBER_PATTERN), F.lit(False))
+    return parse_measure(c).isNotNull()
 
 
 def parse_measure(c: str | Column) -> Column:
     """Measure text to double; null, empty, NaN, n/a, '-' and other bad text become null.
 
     Spark's own cast accepts 'NaN', 'Infinity' and suffixes such as '1d', so
-    the text is validated first and only then cast.
+    the text is validated first and only then cast. A number too large for a
+    double is null as well.
     """
     text = F.trim(_col(c).cast("string"))
-    return F.when(text.rlike(FINITE_NUMBER_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(FINITE_NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def round_half_even(c: str | Column, decimals: int = 1) -> Column:

@@ -10,28 +10,23 @@ beyond the limit.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 # Largest side, in rows, that is broadcast. A few hundred thousand narrow rows
 # are a few tens of megabytes.
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    ``df`` is persisted while it is counted, so the join that follows reads
-    the counted rows instead of computing them again; a side that turns out
-    too large is released and joined with a shuffle instead. Callers pass
-    small aggregates whose scans are column-pruned, so the check is cheap next
-    to the join it protects. A lost executor only loses cached blocks, which
-    Spark recomputes from the plan.
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else a shuffled join.
+
+    ``df`` is written to the checkpoint folder first, so the join that follows
+    reads the counted rows instead of computing them again. Unlike a cached
+    table, which Spark would reuse for any later equal plan, the copy belongs
+    to this call alone: files delivered since an earlier call are seen.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    written = materialize(df)
+    return F.broadcast(written) if written.limit(max_rows + 1).count() <= max_rows else written

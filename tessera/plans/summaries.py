@@ -10,6 +10,8 @@ pool their tiles.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,7 +37,7 @@ from tessera.operators.weighting import (
 )
 from tessera.plans import tiles as tile_jobs
 from tessera.session import materialize, run_folder
-from tessera.sources import files, tables
+from tessera.sources import deliveries, files, tables
 
 SUMMARY_COLUMNS = ["country", "avg_d_mbps", "avg_d_mbps_w", "k_tests", "year", "d_type"]
 
@@ -46,11 +48,17 @@ def country_summary_frame(annual: DataFrame, boundaries: DataFrame, anchor: str
     return weighted_speeds(located, ["country", "year", "d_type"]).select(*SUMMARY_COLUMNS)
 
 
-def build_country_summary(spark: SparkSession, tables_dir: str, anchor: str = "nw") -> DataFrame:
-    """Annual tiles are built and written, the summary is computed from them and
+def build_country_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    anchor: str = "nw",
+    years: Iterable[int] = deliveries.DEFAULT_YEARS,
+    d_types: Iterable[str] = deliveries.DEFAULT_TYPES,
+) -> DataFrame:
+    """The summary of the chosen years and network types. Annual tiles are built and written, the summary is computed from them and
     written as one CSV file with a header; the CSV is read back and returned."""
     folder = run_folder(spark, "country_summary")
-    annual = tile_jobs.build_annual_tiles(spark, tables_dir, f"{folder}/annual_tiles")
+    annual = tile_jobs.build_annual_tiles(spark, tables_dir, f"{folder}/annual_tiles", years, d_types)
     summary = country_summary_frame(annual, tables.boundaries(spark, tables_dir), anchor)
     files.write_summary_csv(summary, f"{folder}/summary_csv")
     return files.read_summary_csv(spark, f"{folder}/summary_csv")

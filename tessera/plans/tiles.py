@@ -44,7 +44,7 @@ def quarterly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def annual_tiles_table(
     spark: SparkSession,
     tables_dir: str,
-    years: Iterable[int] = deliveries.DEFAULT_YEARS,
+    years: Iterable[int] | None = None,
     d_types: Iterable[str] = deliveries.DEFAULT_TYPES,
     zoom: int = POPULATION_ZOOM,
     versions: DataFrame | None = None,
@@ -61,27 +61,31 @@ def build_annual_tiles(
     spark: SparkSession,
     tables_dir: str,
     out_path: str,
-    years: Iterable[int] = deliveries.DEFAULT_YEARS,
+    years: Iterable[int] | None = None,
     d_types: Iterable[str] = deliveries.DEFAULT_TYPES,
     zoom: int = POPULATION_ZOOM,
 ) -> DataFrame:
-    """Build annual tiles for the requested years and types and write them to ``out_path``.
+    """Build annual tiles for the requested years (by default all delivered ones) and types in ``out_path``.
 
     Missing periods are reported; the job fails only when none of the
     requested periods has a file. Returns the written tiles, read back.
     """
-    years, d_types = list(years), list(d_types)
+    d_types = list(d_types)
     if zoom > POPULATION_ZOOM:
         raise ValueError(f"zoom {zoom} is finer than the population grid (zoom {POPULATION_ZOOM})")
     raw = tables.speed_tiles(spark, tables_dir)
     versions = deliveries.current_versions(raw)
+    if years is None:
+        years = [r.year for r in versions.where("year is not null").select("year").distinct().orderBy("year").collect()]
+    else:
+        years = list(years)
     deliveries.check_periods(spark, raw, years, d_types, versions)
     files.write_annual_tiles(annual_tiles_table(spark, tables_dir, years, d_types, zoom, versions), out_path)
     return files.scan_annual_tiles(spark, out_path, years, d_types, zoom)
 
 
 def annual_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zoom-13 annual tiles for 2019-2024 and both network types, with 2020 population,
+    """Zoom-13 annual tiles for all delivered years and both network types, with 2020 population,
     written as gzip Parquet partitioned by d_type, year and zoom."""
     return build_annual_tiles(spark, tables_dir, run_folder(spark, "annual_tiles"))
 
@@ -115,7 +119,7 @@ def tile_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zoom_pyramid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual tiles at zooms 9 to 13 (the years and types of the annual tiles), each with
     population rolled up to the same zoom."""
-    typed = deliveries.select_periods(current_tiles(spark, tables_dir), deliveries.DEFAULT_YEARS, deliveries.DEFAULT_TYPES)
+    typed = deliveries.select_periods(current_tiles(spark, tables_dir))
     return zoom_pyramid(typed, tables.pop_tiles(spark, tables_dir), (9, 10, 11, 12, 13))
 
 
@@ -252,7 +256,7 @@ def merge_annual_tiles(
     """
     new_files = new_rows.select("source_file").distinct().select(*deliveries.period_columns("source_file"))
     affected = new_files.select("year", "d_type").where(F.col("year").isNotNull()).distinct()
-    typed = deliveries.select_periods(deliveries.current_typed_tiles(raw), deliveries.DEFAULT_YEARS)
+    typed = deliveries.select_periods(deliveries.current_typed_tiles(raw))
     rebuilt = typed.join(affected, ["year", "d_type"], "left_semi")
     files.write_annual_tiles(annual_tiles_frame(rebuilt, pop, zoom), out_path)
 
@@ -265,7 +269,7 @@ def annual_tiles_incremental_merge(spark: SparkSession, tables_dir: str) -> Data
     raw = tables.speed_tiles(spark, tables_dir)
     pop = tables.pop_tiles(spark, tables_dir)
     before = raw.where(F.col("published_at") < cutoff)
-    initial = deliveries.select_periods(deliveries.current_typed_tiles(before), deliveries.DEFAULT_YEARS)
+    initial = deliveries.select_periods(deliveries.current_typed_tiles(before))
     files.write_annual_tiles(annual_tiles_frame(initial, pop), out_path)
     later = raw.where(F.col("published_at") >= cutoff)
     merge_annual_tiles(spark, raw, later, pop, out_path)

@@ -149,7 +149,7 @@ def write_summary_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .option("escapeQuotes", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -173,6 +173,8 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_TEXT)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
+# Python workers import the package from the same place.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")) if p
+)
 
 
 @pytest.fixture(scope="session")

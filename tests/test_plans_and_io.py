@@ -229,3 +229,45 @@ def test_geojson_polygons_and_multipolygons(spark, tmp_path):
     assert rows[1]["geometry"][0][1][0] == [1.0, 1.0]
     assert rows[2]["region_wb"] is None and len(rows[2]["geometry"]) == 2
     assert rows[2]["geometry"][1][0][0] == [20.0, 0.0]
+
+
+def test_new_and_republished_deliveries_are_seen_in_the_same_session(spark, tmp_path):
+    """A file added, and one republished, between two runs of a job both count in the second."""
+    from datetime import datetime
+
+    from tessera.plans import tiles
+    from tessera.sources import tables
+
+    def deliver(rows: list[tuple[int, str, datetime]]) -> None:
+        data = [("0" * 16, None, "1000", "500", "20", None, None, n, 1, name, at) for n, name, at in rows]
+        spark.createDataFrame(data, tables.SPEED_TILES).write.mode("append").parquet(f"{tmp_path}/speed_tiles.parquet")
+
+    spark.createDataFrame([("0" * 13, 10.0)], tables.POP_TILES).write.parquet(f"{tmp_path}/pop_tiles.parquet")
+    first, second = "2024-01-01_performance_fixed_tiles.parquet", "2025-01-01_performance_fixed_tiles.parquet"
+    deliver([(5, first, datetime(2024, 4, 1))])
+    assert [(r.year, r.tests) for r in tiles.annual_tiles(spark, str(tmp_path)).collect()] == [(2024, 5)]
+    deliver([(7, first, datetime(2024, 5, 1)), (3, second, datetime(2025, 4, 1))])
+    assert sorted((r.year, r.tests) for r in tiles.annual_tiles(spark, str(tmp_path)).collect()) == [(2024, 7), (2025, 3)]
+
+
+def test_summary_csv_keeps_quotes_and_line_breaks(spark, tmp_path):
+    """Names with quotes, commas and line breaks survive, also for other CSV readers."""
+    import csv
+    import glob
+
+    from tessera.sources import files
+
+    names = ['q"r, s', "two\nlines", "plain"]
+    rows = [(name, 1.0, None, 2.0, 2024, "fixed") for name in names]
+    df = spark.createDataFrame(rows, files.SUMMARY)
+    files.write_summary_csv(df, f"{tmp_path}/summary")
+    assert {r.country for r in files.read_summary_csv(spark, f"{tmp_path}/summary").collect()} == set(names)
+    with open(glob.glob(f"{tmp_path}/summary/part-*")[0], newline="") as file:
+        assert {row["country"] for row in csv.DictReader(file)} == set(names)
+
+
+def test_measures_beyond_the_range_of_doubles_are_null(spark):
+    from tessera.functions.numbers import parse_measure
+
+    df = spark.createDataFrame([("1e999",), (" 12.0 ",), ("NaN",)], "m string")
+    assert [r[0] for r in df.select(parse_measure("m")).collect()] == [None, 12.0, None]
