@@ -138,7 +138,7 @@ class Unigram(dict):
 
     def decode(self, ids) -> str:
         """The text of piece ids: markers become spaces, and the one in front goes."""
-        return b"".join([self.bytes_of[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
 @functools.cache
