@@ -1,25 +1,34 @@
 """Document fingerprints that reveal how much two versions differ: invertible Bloom lookup sketches.
 
 A text is broken into paragraphs, long ones at their sentence ends, and every
-distinct paragraph is hashed into three cells of a small table. Subtracting
-two tables cancels what the versions share; what remains is peeled, cell by
-cell, into the digests of the paragraphs that differ. When too many differ for
-the tables, larger ones are compared.
+distinct paragraph is hashed into three cells of a table. Subtracting two
+tables cancels what the versions share; what remains is peeled into the digests
+of the paragraphs that differ. Versions whose tables can't be peeled are
+compared again with larger ones.
+
+A cell is a row (cell, count, keys, checks), so that tables are built,
+subtracted and peeled by grouping. All rows of a text stay in one partition:
+apart from dealing out the digests, no step shuffles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import store
+
 PARAGRAPH_ENDS = r"\n+|(?<=[.!?]) +"
+#: Every digest has one cell in each of three rows of this many cells.
 ROWS = 3
 ROW_CELLS = 8
-_WORD = (1 << 64) - 1
-
-Table = list[list[int]]  # cells of [count, xor of digests, xor of their checksums]
+#: After a failure the rows grow by this factor, up to the widest.
+GROWTH = 8
+WIDEST = 1 << 18
+#: Passes over a table before it counts as too full.
+PASSES = 4
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -28,89 +37,146 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def checksum(digest: int) -> int:
+def checksum(digest: Column) -> Column:
     """A second hash that tells whether a cell holds one digest or the xor of several."""
-    return ((digest ^ digest >> 29) * 0xBF58476D1CE4E5B9 & _WORD) >> 16
+    return F.xxhash64(digest)
 
 
-def cells(digest: int, width: int) -> list[int]:
+def cells(digest: Column, width: int) -> Column:
     """The digest's cell in each row of ``width`` cells."""
-    return [row * width + (digest >> 21 * row & 0x1FFFFF) % width for row in range(ROWS)]
-
-
-def sketch(digests: Iterable[int], width: int = ROW_CELLS) -> Table:
-    """The table of a set of digests."""
-    table = [[0, 0, 0] for _ in range(ROWS * width)]
-    for digest in digests:
-        check = checksum(digest)
-        for place in cells(digest, width):
-            cell = table[place]
-            cell[0] += 1
-            cell[1] ^= digest
-            cell[2] ^= check
-    return table
-
-
-def peel(table: Table, other: Table) -> set[int] | None:
-    """The digests that only one of two tables of equal size holds, or None if they can't all be told apart."""
-    width = len(table) // ROWS
-    left = [[a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]] for a, b in zip(table, other, strict=True)]
-    waiting, found = list(range(len(left))), set()
-    while waiting:
-        count, digest, check = left[waiting.pop()]
-        if count in (1, -1) and check == checksum(digest):
-            found.add(digest)
-            for place in cells(digest, width):
-                cell = left[place]
-                cell[0] -= count
-                cell[1] ^= digest
-                cell[2] ^= check
-                waiting.append(place)
-    return None if any(map(any, left)) else found
-
-
-def differing_digests(a: list[int], b: list[int]) -> set[int]:
-    """Compare tables that grow fourfold until all differing digests are recovered.
-
-    Tables with twelve cells for each digest all but surely suffice; if even
-    they fail, the digests themselves are compared.
-    """
-    width = ROW_CELLS
-    while width <= 4 * max(len(a) + len(b), ROW_CELLS):
-        found = peel(sketch(a, width), sketch(b, width))
-        if found is not None:
-            return found
-        width *= 4
-    return set(a) ^ set(b)
+    return F.array(*[F.pmod(F.shiftright(digest, 21 * row), F.lit(width)) + row * width for row in range(ROWS)])
 
 
-def likeness(a: list[int], b: list[int]) -> float:
-    """Shared part of all distinct paragraphs, from 0 to 1; two texts without paragraphs are alike."""
-    differing, total = len(differing_digests(a, b)), len(a) + len(b)
-    return (total - differing) / (total + differing) if total else 1.0
+def sketch(digests: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """The table of every ``keys``: (cell, count, keys, checks) from rows of ``digest`` and ``sign`` (1, or -1 to subtract)."""
+    return (
+        digests.select(*keys, "digest", "sign", F.explode(cells(F.col("digest"), width)).alias("cell"))
+        .groupBy(*keys, "cell")
+        .agg(F.sum("sign").alias("count"), F.bit_xor("digest").alias("keys"), F.bit_xor(checksum(F.col("digest"))).alias("checks"))
+    )
 
 
-def fingerprint(digests: list[int]) -> str:
-    """The smallest table as text: the number of digests, then count and digest sum of every cell."""
-    return ".".join([str(len(digests)), *[f"{count}:{keys:x}" for count, keys, _ in sketch(digests)]])
+def peel(table: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """One pass: take every digest that is alone in some cell out of all its cells.
 
+    ``found`` counts the digests taken out of a cell so far.
+    """
+    alone = (F.abs("count") == 1) & (F.col("checks") == checksum(F.col("keys")))
+    kept = F.struct("cell", F.lit(None).cast("long").alias("digest"), "count", "keys", "checks", "found")
+    taken = [
+        F.struct(
+            cell.alias("cell"),
+            F.col("keys").alias("digest"),
+            (-F.col("count")).alias("count"),
+            "keys",
+            "checks",
+            F.lit(1).cast("long").alias("found"),
+        )
+        for cell in (F.get(cells(F.col("keys"), width), F.lit(row)) for row in range(ROWS))
+    ]
+    moves = table.select(*keys, F.explode(F.when(alone, F.array(kept, *taken)).otherwise(F.array(kept))).alias("move"))
+    # A digest can be alone in several cells at once, but leaves each cell only once.
+    once = moves.select(*keys, "move.*").groupBy(*keys, "cell", "digest").agg(*[F.max(c).alias(c) for c in ("count", "keys", "checks", "found")])
+    return once.groupBy(*keys, "cell").agg(
+        F.sum("count").alias("count"), F.bit_xor("keys").alias("keys"), F.bit_xor("checks").alias("checks"), F.sum("found").alias("found")
+    )
+
+
+def count_differing(pairs: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """``keys`` and ``differing``: how many digests only one of ``own`` and ``other`` holds, null if the tables are too small.
+
+    Pairs of two empty sets have no row.
+    """
+    sides = F.array(
+        F.struct(F.col("own").alias("digests"), F.lit(1).alias("sign")), F.struct(F.col("other").alias("digests"), F.lit(-1).alias("sign"))
+    )
+    digests = pairs.select(*keys, F.explode(sides).alias("side")).select(*keys, "side.sign", F.explode("side.digests").alias("digest"))
+    table = sketch(digests, keys, width).withColumn("found", F.lit(0).cast("long"))
+    table = reduce(lambda left, _: peel(left, keys, width), range(PASSES), table)
+    rest = F.max((F.col("count") != 0) | (F.col("keys") != 0) | (F.col("checks") != 0))
+    return table.groupBy(*keys).agg(F.when(~rest, F.sum("found") / ROWS).cast("long").alias("differing"))
+
+
+def differing_digests(sets: DataFrame, own: str, others: list[str]) -> DataFrame:
+    """Compare the set ``own`` of every row with each of ``others``: id, version, total and differing.
+
+    ``version`` names the other set, ``total`` counts the digests of both sides
+    and ``differing`` those that only one side holds. Tables grow until those
+    of every pair can be peeled. Pairs that even the widest can't tell apart
+    have their digests compared one by one.
+    """
+    keys = ["id", "version", "total"]
 
-def compare_versions(texts: DataFrame) -> DataFrame:
-    """Fingerprint ``text`` and ``edited`` of every row, and compare ``text`` with ``edited`` and ``next``.
+    def paired(rows: DataFrame) -> DataFrame:
+        other = F.coalesce(*[F.when(F.col("version") == name, F.col(name)) for name in others])
+        return rows.select("id", "version", F.col(own).alias("own"), other.alias("other")).withColumn("total", F.size("own") + F.size("other"))
 
-    Adds fingerprint, edited_fingerprint, near_edited and near_next, in place
-    of the three texts. Null texts are empty.
+    left = paired(sets.repartition("id").withColumn("version", F.explode(F.array(*map(F.lit, others)))))
+    done = [left.filter("total = 0").select(*keys, F.lit(0).cast("long").alias("differing"))]
+    width = ROW_CELLS
+    while width <= WIDEST:
+        counted = store(count_differing(left, keys, width), "peeled-sketches")
+        done.append(counted.filter("differing is not null"))
+        failed = counted.filter("differing is null").select("id", "version")
+        if not failed.take(1):
+            return reduce(DataFrame.unionByName, done)
+        left, width = paired(sets.join(failed, "id")), width * GROWTH
+    apart = F.size(F.array_except("own", "other")) + F.size(F.array_except("other", "own"))
+    return reduce(DataFrame.unionByName, [*done, left.select(*keys, apart.cast("long").alias("differing"))])
+
+
+def fingerprints(sets: DataFrame) -> DataFrame:
+    """id, version and fingerprint of every set of ``digests``.
+
+    A fingerprint is the smallest table as text: the number of digests, then
+    cell, count and digest sum of every cell in use.
     """
+    keys = ["id", "version", "size"]
+    digests = sets.select(
+        "id", "version", F.size("digests").alias("size"), F.lit(1).alias("sign"), F.explode_outer("digests").alias("digest")
+    )
+    cell = F.concat_ws(":", F.lpad(F.col("cell").cast("string"), 2, "0"), F.col("count").cast("string"), F.lower(F.hex("keys")))
+    used = F.array_join(F.sort_array(F.collect_list(F.when(F.col("cell").isNotNull(), cell))), ".")
+    return (
+        sketch(digests, keys, ROW_CELLS)
+        .groupBy(*keys)
+        .agg(used.alias("cells"))
+        .select("id", "version", F.concat_ws(".", F.col("size").cast("string"), F.nullif("cells", F.lit(""))).alias("fingerprint"))
+    )
 
-    @F.pandas_udf("fingerprint string, edited_fingerprint string, near_edited double, near_next double")
-    def compared(text, edited, following):
-        import pandas as pd
 
-        rows = []
-        for arrays in zip(text, edited, following, strict=True):
-            own, changed, other = ([int(d) & _WORD for d in digests] for digests in arrays)
-            rows.append((fingerprint(own), fingerprint(changed), likeness(own, changed), likeness(own, other)))
-        return pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+def compare_versions(texts: DataFrame) -> DataFrame:
+    """Fingerprint ``text`` and ``edited`` of every row, and compare ``text`` with ``edited`` and ``next``.
 
-    digests = [paragraph_digests(F.col(name)) for name in ("text", "edited", "next")]
-    return texts.withColumn("__c", compared(*digests)).select("*", "__c.*").drop("text", "edited", "next", "__c")
+    Adds fingerprint, edited_fingerprint, near_edited and near_next, in place
+    of the three texts. Likeness is the shared part of all distinct paragraphs,
+    from 0 to 1. Null texts are empty; two texts without paragraphs are alike.
+    """
+    names = ("text", "edited", "next")
+    others = [c for c in texts.columns if c not in names]
+    kept = [F.col(f"`{c}`") for c in others]
+    rows = store(
+        texts.select(
+            F.monotonically_increasing_id().alias("id"), F.struct(*kept).alias("row"), *[paragraph_digests(F.col(c)).alias(c) for c in names]
+        ),
+        "paragraph-digests",
+    )
+
+    versions = F.array(*[F.struct(F.lit(c).alias("version"), F.col(c).alias("digests")) for c in ("text", "edited")])
+    marks = fingerprints(rows.repartition("id").select("id", F.inline(versions)))
+    likeness = (F.col("total") - F.col("differing")) / (F.col("total") + F.col("differing"))
+    likeness = differing_digests(rows, "text", ["edited", "next"]).select("id", "version", F.when(F.col("total") > 0, likeness).otherwise(1.0).alias("likeness"))
+
+    def value(of: str, version: str) -> Column:
+        return F.max(F.when(F.col("version") == version, F.col(of)))
+
+    marks = marks.groupBy("id").agg(
+        value("fingerprint", "text").alias("fingerprint"), value("fingerprint", "edited").alias("edited_fingerprint")
+    )
+    likeness = likeness.groupBy("id").agg(value("likeness", "edited").alias("near_edited"), value("likeness", "next").alias("near_next"))
+    return (
+        rows.select("id", "row")
+        .join(marks, "id")
+        .join(likeness, "id")
+        .select("row.*", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    )

@@ -115,13 +115,36 @@ def test_components_of_long_chains(spark):
     assert found == {i: 0 if i <= 20 else 21 for i in range(41)}
 
 
-def test_fingerprints_recover_all_differences():
+def test_fingerprints_count_all_differences(spark):
     rng = random.Random(1)
+    rows = []
     for size, changed in [(0, 0), (5, 1), (300, 3), (300, 300), (2000, 900)]:
-        a = [rng.getrandbits(64) for _ in range(size)]
-        b = a[changed:] + [rng.getrandbits(64) for _ in range(changed // 2)]
-        assert fingerprints.differing_digests(a, b) == set(a) ^ set(b)
-    assert fingerprints.likeness([], []) == 1.0
+        a = [rng.getrandbits(63) for _ in range(size)]
+        rows.append((len(rows), a, a[changed:] + [-rng.getrandbits(63) for _ in range(changed // 2)], a[:1]))
+    sets = spark.createDataFrame(rows, "id long, a array<long>, b array<long>, c array<long>")
+    found = {(r.id, r.version): (r.total, r.differing) for r in fingerprints.differing_digests(sets, "a", ["b", "c"]).collect()}
+    assert found == {
+        (i, version): (len(a) + len(other), len(set(a) ^ set(other))) for i, a, b, c in rows for version, other in (("b", b), ("c", c))
+    }
+
+
+def test_versions_of_odd_texts_are_compared(spark):
+    long = "\n".join(prose(i, 9) for i in range(400))
+    texts = [
+        (1, "x", None, "", None),
+        (1, "x", None, "", None),
+        (2, "y", "One. Two.", "Two. One.", "Three."),
+        (None, None, long, long + "\nmore", "One. Two."),
+    ]
+    df = spark.createDataFrame(texts, "doc_id long, id string, text string, edited string, next string")
+    found = fingerprints.compare_versions(df).collect()
+    assert collections.Counter((r.doc_id, r.id, r.near_edited, r.near_next) for r in found) == {
+        (1, "x", 1.0, 1.0): 2,
+        (2, "y", 1.0, 0.0): 1,
+        (None, None, 400 / 401, 0.0): 1,
+    }
+    marks = {r.doc_id: (r.fingerprint, r.edited_fingerprint) for r in found}
+    assert marks[1] == ("0", "0") and marks[2][0] == marks[2][1] and marks[None][0] != marks[None][1]
 
 
 def test_chat_mask_covers_exactly_the_assistant(spark):
