@@ -6,7 +6,7 @@ tables cancels what the versions share; what remains is peeled into the digests
 of the paragraphs that differ. Versions whose tables can't be peeled are
 compared again with larger ones.
 
-A cell is a row (cell, count, keys, checks), so that tables are built,
+A cell is a row (cell, count, digests, checks), so that tables are built,
 subtracted and peeled by grouping. All rows of a text stay in one partition:
 apart from dealing out the digests, no step shuffles.
 """
@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from tessera.llm.common import store
 
 PARAGRAPH_ENDS = r"\n+|(?<=[.!?]) +"
-#: Every digest has one cell in each of three rows of this many cells.
+#: Every digest has one cell in each of three rows. The first tables have rows of this many cells.
 ROWS = 3
 ROW_CELLS = 8
-#: After a failure the rows grow by this factor, up to the widest.
-GROWTH = 8
-WIDEST = 1 << 18
+#: Larger tables have rows of so many cells for each digest of the two versions, one after the other.
+LARGER = (4, 32, 256)
 #: Passes over a table before it counts as too full.
-PASSES = 4
+PASSES = 3
+#: The place of the row that counts the digests taken out of a table.
+TALLY = -1
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -42,48 +43,67 @@ def checksum(digest: Column) -> Column:
     return F.xxhash64(digest)
 
 
-def cells(digest: Column, width: int) -> Column:
-    """The digest's cell in each row of ``width`` cells."""
-    return F.array(*[F.pmod(F.shiftright(digest, 21 * row), F.lit(width)) + row * width for row in range(ROWS)])
+def cell(digest: Column, row: int, width: Column) -> Column:
+    """The digest's cell in a row of ``width`` cells."""
+    return F.pmod(F.xxhash64(digest, F.lit(row)), width) + row * width
 
 
-def sketch(digests: DataFrame, keys: list[str], width: int) -> DataFrame:
-    """The table of every ``keys``: (cell, count, keys, checks) from rows of ``digest`` and ``sign`` (1, or -1 to subtract)."""
+def sketch(digests: DataFrame, keys: list[str]) -> DataFrame:
+    """The table of every ``keys``: (cell, count, digests, checks) from rows of ``digest`` and ``sign`` (1, or -1 to subtract).
+
+    ``keys`` hold ``width``, the number of cells in a row.
+    """
+    places = F.array(*[cell(F.col("digest"), row, F.col("width")) for row in range(ROWS)])
     return (
-        digests.select(*keys, "digest", "sign", F.explode(cells(F.col("digest"), width)).alias("cell"))
+        digests.select(*keys, "digest", "sign", checksum(F.col("digest")).alias("check"), F.explode(places).alias("cell"))
         .groupBy(*keys, "cell")
-        .agg(F.sum("sign").alias("count"), F.bit_xor("digest").alias("keys"), F.bit_xor(checksum(F.col("digest"))).alias("checks"))
+        .agg(F.sum("sign").alias("count"), F.bit_xor("digest").alias("digests"), F.bit_xor("check").alias("checks"))
     )
 
 
-def peel(table: DataFrame, keys: list[str], width: int) -> DataFrame:
-    """One pass: take every digest that is alone in some cell out of all its cells.
-
-    ``found`` counts the digests taken out of a cell so far.
-    """
-    alone = (F.abs("count") == 1) & (F.col("checks") == checksum(F.col("keys")))
-    kept = F.struct("cell", F.lit(None).cast("long").alias("digest"), "count", "keys", "checks", "found")
-    taken = [
-        F.struct(
-            cell.alias("cell"),
-            F.col("keys").alias("digest"),
-            (-F.col("count")).alias("count"),
-            "keys",
+def in_use() -> Column:
+    """Whether a row is a cell that still holds digests."""
+    return (F.col("cell") != TALLY) & ((F.col("count") != 0) | (F.col("digests") != 0) | (F.col("checks") != 0))
+
+
+def peel(table: DataFrame, keys: list[str]) -> DataFrame:
+    """One pass: take every digest that is alone in some cell out of all its cells, and add it to the tally."""
+    alone = in_use() & (F.abs("count") == 1) & (F.col("checks") == checksum(F.col("digests")))
+    # A digest can be alone in several cells: these are merged, and ``rows`` marks where they were.
+    merged = (
+        table.withColumn("alone", alone)
+        .select(
+            *keys,
+            F.when(F.col("alone") | ~in_use(), TALLY).otherwise(F.col("cell")).alias("cell"),
+            F.when(F.col("alone"), F.col("digests")).alias("digest"),
+            F.when(F.col("alone"), F.pow(F.lit(2), F.floor(F.col("cell") / F.col("width")))).otherwise(0).cast("int").alias("rows"),
+            "count",
+            "digests",
             "checks",
-            F.lit(1).cast("long").alias("found"),
         )
-        for cell in (F.get(cells(F.col("keys"), width), F.lit(row)) for row in range(ROWS))
+        .groupBy(*keys, "cell", "digest")
+        .agg(F.bit_or("rows").alias("rows"), *[F.max(c).alias(c) for c in ("count", "digests", "checks")])
+    )
+    nothing = F.lit(0).cast("long")
+    counted = F.struct(F.lit(TALLY).cast("long").alias("cell"), F.lit(1).cast("long").alias("count"), nothing.alias("digests"), nothing.alias("checks"))
+    taken = [
+        F.when(
+            F.col("rows").bitwiseAND(1 << row) == 0,
+            F.struct(cell(F.col("digest"), row, F.col("width")).alias("cell"), (-F.col("count")).alias("count"), "digests", "checks"),
+        )
+        for row in range(ROWS)
     ]
-    moves = table.select(*keys, F.explode(F.when(alone, F.array(kept, *taken)).otherwise(F.array(kept))).alias("move"))
-    # A digest can be alone in several cells at once, but leaves each cell only once.
-    once = moves.select(*keys, "move.*").groupBy(*keys, "cell", "digest").agg(*[F.max(c).alias(c) for c in ("count", "keys", "checks", "found")])
-    return once.groupBy(*keys, "cell").agg(
-        F.sum("count").alias("count"), F.bit_xor("keys").alias("keys"), F.bit_xor("checks").alias("checks"), F.sum("found").alias("found")
+    stays = F.array(F.struct("cell", "count", "digests", "checks"))
+    return (
+        merged.select(*keys, F.explode(F.when(F.col("digest").isNull(), stays).otherwise(F.array(counted, *taken))).alias("move"))
+        .filter("move is not null")
+        .groupBy(*keys, "move.cell")
+        .agg(F.sum("move.count").alias("count"), F.bit_xor("move.digests").alias("digests"), F.bit_xor("move.checks").alias("checks"))
     )
 
 
-def count_differing(pairs: DataFrame, keys: list[str], width: int) -> DataFrame:
-    """``keys`` and ``differing``: how many digests only one of ``own`` and ``other`` holds, null if the tables are too small.
+def count_differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``differing``: how many digests only one of ``own`` and ``other`` holds, null if the table is too small.
 
     Pairs of two empty sets have no row.
     """
@@ -91,19 +111,18 @@ def count_differing(pairs: DataFrame, keys: list[str], width: int) -> DataFrame:
         F.struct(F.col("own").alias("digests"), F.lit(1).alias("sign")), F.struct(F.col("other").alias("digests"), F.lit(-1).alias("sign"))
     )
     digests = pairs.select(*keys, F.explode(sides).alias("side")).select(*keys, "side.sign", F.explode("side.digests").alias("digest"))
-    table = sketch(digests, keys, width).withColumn("found", F.lit(0).cast("long"))
-    table = reduce(lambda left, _: peel(left, keys, width), range(PASSES), table)
-    rest = F.max((F.col("count") != 0) | (F.col("keys") != 0) | (F.col("checks") != 0))
-    return table.groupBy(*keys).agg(F.when(~rest, F.sum("found") / ROWS).cast("long").alias("differing"))
+    table = reduce(lambda left, _: peel(left, keys), range(PASSES), sketch(digests, keys))
+    taken_out = F.sum(F.when(F.col("cell") == TALLY, F.col("count")).otherwise(0))
+    return table.groupBy(*keys).agg(F.when(~F.max(in_use()), taken_out).alias("differing"))
 
 
 def differing_digests(sets: DataFrame, own: str, others: list[str]) -> DataFrame:
     """Compare the set ``own`` of every row with each of ``others``: id, version, total and differing.
 
     ``version`` names the other set, ``total`` counts the digests of both sides
-    and ``differing`` those that only one side holds. Tables grow until those
-    of every pair can be peeled. Pairs that even the widest can't tell apart
-    have their digests compared one by one.
+    and ``differing`` those that only one side holds. Pairs whose table is too full
+    to be peeled get a larger one, and those that even the largest can't tell
+    apart have their digests compared one by one.
     """
     keys = ["id", "version", "total"]
 
@@ -113,14 +132,13 @@ def differing_digests(sets: DataFrame, own: str, others: list[str]) -> DataFrame
 
     left = paired(sets.repartition("id").withColumn("version", F.explode(F.array(*map(F.lit, others)))))
     done = [left.filter("total = 0").select(*keys, F.lit(0).cast("long").alias("differing"))]
-    width = ROW_CELLS
-    while width <= WIDEST:
-        counted = store(count_differing(left, keys, width), "peeled-sketches")
+    for width in (F.lit(ROW_CELLS), *[F.col("total") * times for times in LARGER]):
+        counted = store(count_differing(left.withColumn("width", width.cast("long")), [*keys, "width"]).drop("width"), "peeled-sketches")
         done.append(counted.filter("differing is not null"))
         failed = counted.filter("differing is null").select("id", "version")
         if not failed.take(1):
             return reduce(DataFrame.unionByName, done)
-        left, width = paired(sets.join(failed, "id")), width * GROWTH
+        left = paired(sets.join(failed, "id"))
     apart = F.size(F.array_except("own", "other")) + F.size(F.array_except("other", "own"))
     return reduce(DataFrame.unionByName, [*done, left.select(*keys, apart.cast("long").alias("differing"))])
 
@@ -131,14 +149,19 @@ def fingerprints(sets: DataFrame) -> DataFrame:
     A fingerprint is the smallest table as text: the number of digests, then
     cell, count and digest sum of every cell in use.
     """
-    keys = ["id", "version", "size"]
+    keys = ["id", "version", "size", "width"]
     digests = sets.select(
-        "id", "version", F.size("digests").alias("size"), F.lit(1).alias("sign"), F.explode_outer("digests").alias("digest")
+        "id",
+        "version",
+        F.size("digests").alias("size"),
+        F.lit(ROW_CELLS).cast("long").alias("width"),
+        F.lit(1).alias("sign"),
+        F.explode_outer("digests").alias("digest"),
     )
-    cell = F.concat_ws(":", F.lpad(F.col("cell").cast("string"), 2, "0"), F.col("count").cast("string"), F.lower(F.hex("keys")))
-    used = F.array_join(F.sort_array(F.collect_list(F.when(F.col("cell").isNotNull(), cell))), ".")
+    shown = F.concat_ws(":", F.lpad(F.col("cell").cast("string"), 2, "0"), F.col("count").cast("string"), F.lower(F.hex("digests")))
+    used = F.array_join(F.sort_array(F.collect_list(F.when(F.col("digests").isNotNull(), shown))), ".")
     return (
-        sketch(digests, keys, ROW_CELLS)
+        sketch(digests, keys)
         .groupBy(*keys)
         .agg(used.alias("cells"))
         .select("id", "version", F.concat_ws(".", F.col("size").cast("string"), F.nullif("cells", F.lit(""))).alias("fingerprint"))
