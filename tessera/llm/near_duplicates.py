@@ -31,6 +31,8 @@ WORDS = 5
 PERCENT = 80
 #: Percent of a set that linked documents must share inside the sample, in the first and second sifting.
 FIRST_MARGIN, SECOND_MARGIN = 5, 30
+#: 64-bit words of a set's parity bits.
+PARITY_WORDS = 16
 
 
 def required(n: Column) -> Column:
@@ -120,6 +122,28 @@ def probe(left, right):
     return pd.Series([common(a, b) for a, b in zip(left, right, strict=True)], dtype="int64")
 
 
+@F.pandas_udf("array<long>")
+def parity(sets):
+    """For each of many bits, whether an odd number of the set's members hash to it."""
+    import pandas as pd
+
+    def bits(members: np.ndarray) -> np.ndarray:
+        odd = np.bincount(members & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+    return pd.Series([bits(members) for members in sets], dtype=object)
+
+
+def not_too_different(a: str, b: str) -> Column:
+    """False only for sets that can't be linked, told from their sizes and parity bits.
+
+    Sets differ in at least as many members as their parity bits differ, and
+    linked ones in no more than a ninth of both sizes.
+    """
+    differing = sum((F.bit_count(F.get(f"parity_{a}", F.lit(i)).bitwiseXOR(F.get(f"parity_{b}", F.lit(i)))) for i in range(PARITY_WORDS)), F.lit(0))
+    return differing * (100 + PERCENT) <= (F.col(f"n_{a}") + F.col(f"n_{b}")) * (100 - PERCENT)
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets are similar enough."""
 
@@ -171,10 +195,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = lists.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("shingle")
     placed = store(placed.join(split, "shingle", "left_semi"), "open-lists")
-    left, right = (placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component")]) for s in "ab")
+    open_sets = sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    placed = placed.join(open_sets.select("doc_id", parity("shingles").alias("parity")), "doc_id")
+    left, right = (placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component", "parity")]) for s in "ab")
     rest = (
         left.join(right, "shingle")
-        .filter((F.col("component_a") < F.col("component_b")) & similar_size("n_a", "n_b"))
+        .filter((F.col("component_a") < F.col("component_b")) & similar_size("n_a", "n_b") & not_too_different("a", "b"))
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
