@@ -52,7 +52,10 @@ def annual_tiles_table(
     """Annual tiles as a plan (not written): quarters and years rolled up, population attached."""
     if zoom > POPULATION_ZOOM:
         raise ValueError(f"zoom {zoom} is finer than the population grid (zoom {POPULATION_ZOOM})")
-    raw = tables.speed_tiles(spark, tables_dir)
+    raw, d_types = tables.speed_tiles(spark, tables_dir), list(d_types)
+    if years is not None:
+        years = list(years)
+        raw = deliveries.select_files(raw, years, d_types)
     typed = deliveries.select_periods(deliveries.current_typed_tiles(raw, versions), years, d_types)
     return annual_tiles_frame(typed, tables.pop_tiles(spark, tables_dir), zoom)
 
@@ -250,15 +253,17 @@ def merge_annual_tiles(
     Every (year, d_type) that has a file among ``new_rows`` is rebuilt from
     all rows of ``raw`` (which include the new ones), a later version of a
     file replacing an earlier one; only those partitions are rewritten (dynamic
-    partition overwrite), every other partition is left as it is. The affected
-    periods are a small table (one row per file) used in a semi-join, so
-    nothing is collected to the driver.
+    partition overwrite), every other partition is left as it is. Only the
+    files of these periods are read; a period left without tiles is emptied.
     """
     new_files = new_rows.select("source_file").distinct().select(*deliveries.period_columns("source_file"))
-    affected = new_files.select("year", "d_type").where(F.col("year").isNotNull()).distinct()
-    typed = deliveries.select_periods(deliveries.current_typed_tiles(raw))
-    rebuilt = typed.join(affected, ["year", "d_type"], "left_semi")
+    affected = {(r.d_type, r.year) for r in new_files.where("year is not null").select("d_type", "year").distinct().collect()}
+    names = [deliveries.file_name(year, quarter, d_type) for d_type, year in sorted(affected) for quarter in deliveries.QUARTERS]
+    rebuilt = deliveries.select_periods(deliveries.current_typed_tiles(raw.where(F.col("source_file").isin(names))))
     files.write_annual_tiles(annual_tiles_frame(rebuilt, pop, zoom), out_path)
+    filled = {(r.d_type, r.year) for r in rebuilt.where("quadkey is not null").select("d_type", "year").distinct().collect()}
+    emptied = [{"d_type": d_type, "year": year, "zoom": zoom} for d_type, year in sorted(affected - filled)]
+    files.empty_partitions(spark, out_path, files.ANNUAL_TILES, emptied)
 
 
 def annual_tiles_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,6 +109,14 @@ def select_periods(
     return out
 
 
+def select_files(raw: DataFrame, years: Iterable[int], d_types: Iterable[str] = DEFAULT_TYPES) -> DataFrame:
+    """Raw rows of the files of the requested years and types.
+
+    The file names are spelled out, so that the filter reaches the Parquet scan.
+    """
+    return raw.where(F.col("source_file").isin([file_name(int(y), q, t) for y in years for q in QUARTERS for t in d_types]))
+
+
 def typed_quarterly_tiles(raw: DataFrame) -> DataFrame:
     """Current-version rows with periods and numeric measures, one per delivered row."""
     return current_typed_tiles(raw).select(

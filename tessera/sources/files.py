@@ -84,6 +84,19 @@ def write_annual_tiles(df: DataFrame, path: str) -> None:
     )
 
 
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, folders: Iterable[dict[str, object]]) -> None:
+    """Leave the given partitions of the Parquet table at ``path`` without rows.
+
+    A dynamic overwrite replaces only partitions that get rows, so those that
+    lost their last row are overwritten one by one. ``folders`` maps partition
+    columns, from the outermost, to values.
+    """
+    for folder in folders:
+        columns = T.StructType([f for f in schema.fields if f.name not in folder])
+        place = "/".join(f"{column}={value}" for column, value in folder.items())
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{place}")
+
+
 def scan_annual_tiles(
     spark: SparkSession,
     path: str,

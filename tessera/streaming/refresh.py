@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tessera.functions.quadkey import POPULATION_ZOOM, parent_tile
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.rollup import MEASURES, finish_means, merge_sum_columns, weighted_sum_columns
-from tessera.session import run_folder
+from tessera.session import materialize, run_folder
 from tessera.sources import deliveries, files, tables
 
 PARTIAL_KEYS = ("d_type", "year", "source_file", "published_at", "quadkey")
@@ -69,8 +69,12 @@ def raw_tile_stream(spark: SparkSession, source_path: str, max_files_per_trigger
 
 
 def batch_partials(batch: DataFrame, zoom: int = POPULATION_ZOOM) -> DataFrame:
-    """Partial rollup sums of one batch per file version and zoom-13 tile."""
-    typed = deliveries.select_periods(deliveries.typed_tiles(batch)).where(F.col("quadkey").isNotNull())
+    """Partial rollup sums of one batch per file version and zoom-13 tile.
+
+    Rows without a quadkey are kept as one group: they count for no tile, but a
+    file version that has no others still replaces older ones.
+    """
+    typed = deliveries.select_periods(deliveries.typed_tiles(batch))
     typed = typed.withColumn("quadkey", parent_tile("quadkey", zoom))
     return typed.groupBy(*PARTIAL_KEYS).agg(*weighted_sum_columns())
 
@@ -78,20 +82,32 @@ def batch_partials(batch: DataFrame, zoom: int = POPULATION_ZOOM) -> DataFrame:
 def rebuild_annual(
     spark: SparkSession, partials_path: str, touched: list[tuple[str, int]], pop: DataFrame, out_path: str
 ) -> DataFrame | None:
-    """Rebuild the annual tiles of the ``touched`` (d_type, year) partitions from the state table."""
+    """Rebuild the annual tiles of the ``touched`` (d_type, year) partitions from the state table.
+
+    A partition left without tiles is emptied.
+    """
     if not touched:
         return None
     part = spark.read.parquet(partials_path).where(_period_filter(touched))
     latest = part.groupBy("source_file").agg(F.max("published_at").alias("published_at"))
     current = part.join(broadcast_if_small(latest), ["source_file", "published_at"], "left_semi")
+    current = current.where(F.col("quadkey").isNotNull())
     merged = finish_means(current.groupBy("quadkey", "year", "d_type").agg(*merge_sum_columns()))
     annual = merged.join(pop.select("quadkey", "pop_2020"), "quadkey", "left").select(
         "quadkey", *MEASURES, "tests", "devices", "pop_2020", "year", "d_type", F.lit(POPULATION_ZOOM).alias("zoom")
     )
     files.write_annual_tiles(annual, out_path)
+    emptied = [{"d_type": d_type, "year": year, "zoom": POPULATION_ZOOM} for d_type, year in _without_rows(current, touched)]
+    files.empty_partitions(spark, out_path, files.ANNUAL_TILES, emptied)
     return annual
 
 
+def _without_rows(df: DataFrame, periods: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """Those (d_type, year) of ``periods`` that have no row in ``df``."""
+    filled = {(r["d_type"], r["year"]) for r in df.select("d_type", "year").distinct().collect()}
+    return [period for period in periods if period not in filled]
+
+
 def _period_filter(periods: list[tuple[str, int]]):
     """A partition filter on (d_type, year) pairs, so state reads prune to those folders."""
     cond = F.lit(False)
@@ -211,17 +227,16 @@ def run_summary_refresh(
     from tessera.plans.summaries import country_summary_frame
 
     def on_rebuilt(touched: list[tuple[str, int]]) -> None:
-        cond = F.lit(False)
-        for d_type, year in touched:
-            cond = cond | ((F.col("d_type") == d_type) & (F.col("year") == int(year)))
-        annual = files.scan_annual_tiles(spark, annual_path).where(cond)
-        summary = country_summary_frame(annual, boundaries)
+        annual = files.scan_annual_tiles(spark, annual_path).where(_period_filter(touched))
+        summary = materialize(country_summary_frame(annual, boundaries))
         (
             summary.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("d_type", "year")
             .parquet(summary_path)
         )
+        emptied = [{"d_type": d_type, "year": year} for d_type, year in _without_rows(summary, touched)]
+        files.empty_partitions(spark, summary_path, files.SUMMARY, emptied)
         files.write_summary_csv(spark.read.schema(files.SUMMARY).parquet(summary_path), csv_path, mode="overwrite")
 
     run_annual_refresh(spark, source_path, pop, state_path, annual_path, max_files_per_trigger, on_rebuilt)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tessera.plans.summaries import country_summary_frame
-from tessera.plans.tiles import annual_tiles_table
+from tessera.plans.tiles import annual_tiles_table, merge_annual_tiles
 from tessera.sources import files, tables
 from tessera.streaming import refresh
 
@@ -166,3 +167,33 @@ def test_published_files_get_name_and_time_from_the_file(spark, data_root, tmp_p
     key = ["quadkey", "year", "d_type"]
     got = files.scan_annual_tiles(spark, out)
     _same(_rows(got, key), _rows(annual_tiles_table(spark, tables_dir).select(*got.columns), key))
+
+
+def test_version_without_usable_rows_replaces_older_ones(spark, tmp_path):
+    name = "2023-01-01_performance_fixed_tiles.parquet"
+    schema = tables.SPEED_TILES
+    older, newer = (datetime(2023, month, 1, tzinfo=timezone.utc) for month in (4, 5))
+
+    def delivery(quadkey, published_at):
+        values = {"quadkey": quadkey, "avg_d_kbps": "1000", "tests": 5, "devices": 2, "source_file": name, "published_at": published_at}
+        return spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
+
+    pop = spark.createDataFrame([], "quadkey string, pop_2020 double")
+    versions = {"old": delivery("0231012301230123", older), "new": delivery(None, newer)}
+    for first, second in (("old", "new"), ("new", "old")):
+        src, state, out = (str(tmp_path / f"{first}-{kind}") for kind in ("in", "state", "annual"))
+        for version, rows in ((first, 0 if first == "new" else 1), (second, 0)):
+            versions[version].write.mode("append").parquet(src)
+            refresh.run_annual_refresh(spark, src, pop, state, out)
+            assert files.scan_annual_tiles(spark, out).count() == rows
+
+    merged = str(tmp_path / "merged")
+    merge_annual_tiles(spark, versions["old"], versions["old"], pop, merged)
+    assert files.scan_annual_tiles(spark, merged).count() == 1
+    merge_annual_tiles(spark, versions["old"].union(versions["new"]), versions["new"], pop, merged)
+    assert files.scan_annual_tiles(spark, merged).count() == 0
+
+
+def test_chosen_years_read_only_their_files(spark, data_root):
+    plan = annual_tiles_table(spark, os.path.join(data_root, "odd"), years=[2023], d_types=["fixed"])
+    assert "In(source_file, [2023-01-01_performance_fixed_tiles.parquet" in plan._jdf.queryExecution().toString()
