@@ -97,12 +97,12 @@ def short_lists(sets: DataFrame, percent: int) -> DataFrame:
     return (
         sampled.join(lists, "shingle")
         .groupBy("doc_id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("length", "shingle"))).alias("lists"))
+        .agg(F.sort_array(F.collect_list(F.struct("length", "shingle"))).alias("lists"), F.sum("length").alias("total"))
         .filter(F.size("lists") >= shared)
         .select(
             "doc_id",
             "n",
-            (F.aggregate("lists", F.lit(0).cast("long"), lambda total, x: total + x["length"]) / F.col("n")).alias("common"),
+            (F.col("total") / F.col("n")).alias("common"),
             F.explode(F.slice("lists", 1, sample_size(F.col("n"), percent) - shared + 1 - alone)).alias("list"),
         )
         .select("doc_id", "n", "common", F.col("list.shingle").alias("shingle"))
