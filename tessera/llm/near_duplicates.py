@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from tessera.llm.common import broadcast_if_bounded, read_table, store
 from tessera.llm.components import connected_components
@@ -122,7 +122,7 @@ def probe(left, right):
     return pd.Series([common(a, b) for a, b in zip(left, right, strict=True)], dtype="int64")
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def parity(sets):
     """For each of many bits, whether an odd number of the set's members hash to it."""
     import pandas as pd
