@@ -3,7 +3,8 @@
 A document is measured once; mergeable quantile sketches of the measures are
 built per (language, source) and merged upwards, so that a small source falls
 back on its language and a small language on the whole corpus. A document is
-rejected when a measure lies far outside what is usual among its peers.
+rejected when a measure lies far outside what is usual among its peers. A source
+full of junk doesn't make junk usual: its language and the corpus bound it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ WINDOW = 3
 # Measures compared with their peers, and the slack added to each fence: a
 # distance so small that it is no sign of junk however even the peers are.
 SLACK = {"symbol_share": 0.01, "dup_line_share": 0.5, "repeat_share": 0.3, "word_length": 2.0, "shout_share": 0.1}
-FENCE = 6.0
+# A fence lies FENCE times the distance between these two quantiles above the
+# upper one. Neither is junk as long as less than a third of the documents are.
+LOWER, UPPER = 0.35, 0.5
+FENCE = 12.0
+# Usual values of these depend on the script, so other languages don't bound them.
+OF_LANGUAGE = {"word_length"}
 SKETCH_K = 800
 MIN_PEERS = 200
 
@@ -127,10 +133,11 @@ def shares(m: Column) -> dict[str, Column]:
 def peer_fences(measured: DataFrame) -> DataFrame:
     """One row per (lang, source): the largest usual value of every measure.
 
-    The fence lies FENCE times the distance between median and upper quartile
-    above that quartile, plus the measure's slack. Groups of fewer than
-    MIN_PEERS documents take the merged sketch of their language, and small
-    languages that of all documents.
+    The fence lies FENCE times the distance between the quantiles LOWER and
+    UPPER above the latter, plus the measure's slack. A group never has a looser
+    fence than its language or all documents, so one that is mostly junk is
+    judged by them. Groups and languages of fewer than MIN_PEERS documents have
+    no fences of their own.
     """
     sketches = [F.kll_sketch_agg_double(value, F.lit(SKETCH_K)).alias(name) for name, value in shares(F.col("__m")).items()]
     groups = measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *sketches)
@@ -141,20 +148,26 @@ def peer_fences(measured: DataFrame) -> DataFrame:
 
     def fences(peers: DataFrame, *keys: str) -> DataFrame:
         def fence(name: str) -> Column:
-            middle = F.kll_sketch_get_quantile_double(name, F.lit(0.5))
-            upper = F.kll_sketch_get_quantile_double(name, F.lit(0.75))
-            return (upper + FENCE * (upper - middle) + SLACK[name]).alias(name)
+            lower = F.kll_sketch_get_quantile_double(name, F.lit(LOWER))
+            upper = F.kll_sketch_get_quantile_double(name, F.lit(UPPER))
+            return (upper + FENCE * (upper - lower) + SLACK[name]).alias(name)
 
         return peers.select(*keys, F.struct(*[fence(name) for name in SLACK]).alias("fence"))
 
     own = fences(groups.filter(F.col("n") >= MIN_PEERS), "lang", "source").withColumnRenamed("fence", "own")
     by_lang = fences(langs.filter(F.col("n") >= MIN_PEERS), "lang").withColumnRenamed("fence", "by_lang")
     keys = groups.select("lang", "source").alias("k")
+
+    def strictest(name: str) -> Column:
+        own_or_lang = F.least(F.col(f"own.{name}"), F.col(f"by_lang.{name}"))
+        overall = F.col(f"fence.{name}")
+        return (F.coalesce(own_or_lang, overall) if name in OF_LANGUAGE else F.least(own_or_lang, overall)).alias(name)
+
     return (
         keys.join(own.alias("o"), _same_group("k", "o", "lang", "source"), "left")
         .join(by_lang.alias("l"), _same_group("k", "l", "lang"), "left")
         .join(F.broadcast(fences(corpus)), how="left")
-        .select("k.lang", "k.source", F.coalesce("own", "by_lang", "fence").alias("fence"))
+        .select("k.lang", "k.source", F.struct(*[strictest(name) for name in SLACK]).alias("fence"))
     )
 
 

@@ -83,6 +83,23 @@ def test_quality_rules_reject_what_is_unusual(spark, odd_documents):
     assert quality_rules.keep_good_documents(odd_documents.limit(0)).columns == odd_documents.columns
 
 
+@pytest.mark.parametrize("junk_share", [0.3, 0.6])
+def test_junk_is_rejected_however_much_a_source_has(spark, junk_share):
+    n = 300
+    rows = [(i, prose(i, 60), "en", "clean", "") for i in range(2 * n)]
+    for i in range(2 * n, 3 * n):
+        junk = i < (2 + junk_share) * n
+        rows.append((i, prose(i, 60).replace(" ", " #$ ") if junk else prose(i, 60), "en", "dirty", ""))
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, DOCUMENTS))
+    assert {r.doc_id for r in kept.collect()} == {i for i, text, *_ in rows if "#" not in text}
+
+
+def test_long_words_are_usual_in_their_language(spark):
+    rows = [(i, prose(i, 60), "en", "s", "") for i in range(600)]
+    rows += [(i, " ".join(w * 5 for w in prose(i, 60).split()), "xx", "s", "") for i in range(600, 900)]
+    assert quality_rules.keep_good_documents(spark.createDataFrame(rows, DOCUMENTS)).count() == 900
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(4)
     texts = [None, "", "a b", "A  b", "a b c", prose(1, 3000)]
