@@ -195,6 +195,10 @@ def test_flat_delivery_folder_with_mixed_measure_types(spark, tmp_path):
     assert [(y, q, t) for y, q, t, _ in found] == [(2020, 1, "fixed"), (2020, 2, "fixed")]
     with pytest.raises(FileNotFoundError):
         layout.scan_available_periods(spark, str(folder), years=[1990], d_types=["fixed"])
+    pq.write_table(old, str(folder / "2031-10-01_performance_mobile_tiles.parquet"))
+    assert {r.source_file[:4] for r in layout.scan_quarterly_tiles(spark, str(folder)).collect()} == {"2020", "2031"}
+    with pytest.raises(FileNotFoundError):
+        layout.scan_quarterly_tiles(spark, str(tmp_path / "nothing"))
     raw = layout.scan_quarterly_tiles(spark, str(folder), years=[2020], d_types=["fixed"])
     typed = deliveries.typed_quarterly_tiles(raw)
     rows = sorted((tuple(r) for r in typed.collect()), key=str)
