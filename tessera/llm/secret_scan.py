@@ -4,6 +4,8 @@ One model learns how characters follow each other in known random strings (the
 values that the patterns found in the corpus), the other how they do in the
 ordinary words of all documents. A long run of identifier characters is
 reported when the first explains it better than the second by a clear margin.
+Ordinary words are those too short to be reported, each counted once, so that
+unknown keys don't pass for ordinary however many there are.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +28,15 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+WORD = re.compile(r"[A-Za-z0-9+/_=-]+")
+MIN_RUN = 20
+RUN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_RUN},}}")
 MIN_VALUE, MIN_ACCESS = 6, 20
 KINDS = ("assign", "access", "hex", "random")
 #: Natural-log odds per character from which a run counts as random.
 MARGIN = 1.0
+#: Runs of fewer different characters are drawn lines or fillers, not keys.
+MIN_CHARACTERS = 6
 MASK = "[SECRET]"
 
 Span = tuple[int, int, int]  # start, index in KINDS, end
@@ -85,7 +92,9 @@ class Scanner:
         more = [
             (m.start(), 3, m.end())
             for m in RUN.finditer(text)
-            if all(m.end() <= start or end <= m.start() for start, _, end in known) and self.score(m[0]) >= MARGIN
+            if all(m.end() <= start or end <= m.start() for start, _, end in known)
+            and len(set(m[0])) >= MIN_CHARACTERS
+            and self.score(m[0]) >= MARGIN
         ]
         return sorted(known + more)
 
@@ -100,24 +109,37 @@ class Scanner:
 
 
 def train(docs: DataFrame) -> Scanner:
-    """Fit both models on all documents: pattern matches are labelled random, the other words ordinary.
+    """Fit both models on all documents: pattern matches are labelled random, short words ordinary.
 
-    Every task adds up its pair counts, so at most 2 x 128 x 128 sums reach the driver.
+    Every distinct string counts once. Every task adds up its pair counts, so
+    at most 2 x 128 x 128 sums per task are merged and 128 x 128 reach the driver.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random, every = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ordinary, random = set(), set()
             for text in batch["text"]:
                 text = text.as_py() or ""
-                every += pair_counts([text])
-                random += pair_counts([text[a:b] for a, kind, b in pattern_spans(text) if kind])
-        seen = np.flatnonzero(every)
-        columns = [pa.array(x) for x in (seen, random[seen], (every - random)[seen])]
+                ordinary.update(word for word in WORD.findall(text) if len(word) < MIN_RUN)
+                random.update(text[a:b] for a, kind, b in pattern_spans(text) if kind)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*ordinary, *random], pa.string()), pa.array([False] * len(ordinary) + [True] * len(random), pa.bool_())],
+                names=["string", "random"],
+            )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {True: np.zeros(1 << 14, np.int64), False: np.zeros(1 << 14, np.int64)}
+        for batch in batches:
+            for random in counts:
+                counts[random] += pair_counts([" ".join(batch["string"].filter(pc.equal(batch["random"], random)).to_pylist())])
+        seen = np.flatnonzero(counts[True] + counts[False])
+        columns = [pa.array(x) for x in (seen, counts[True][seen], counts[False][seen])]
         yield pa.RecordBatch.from_arrays(columns, names=["pair", "random", "ordinary"])
 
     sums = (
         docs.select("text")
+        .mapInArrow(examples, "string string, random boolean")
+        .distinct()
         .mapInArrow(count, "pair long, random long, ordinary long")
         .groupBy("pair")
         .agg(F.sum("random").alias("random"), F.sum("ordinary").alias("ordinary"))
@@ -125,7 +147,7 @@ def train(docs: DataFrame) -> Scanner:
     )
     random, ordinary = np.zeros(1 << 14), np.zeros(1 << 14)
     random[sums["pair"].to_numpy()] = sums["random"].to_numpy()
-    ordinary[sums["pair"].to_numpy()] = np.maximum(sums["ordinary"].to_numpy(), 0)
+    ordinary[sums["pair"].to_numpy()] = sums["ordinary"].to_numpy()
     return Scanner.of(random, ordinary)
 
 

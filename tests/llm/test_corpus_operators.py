@@ -255,3 +255,22 @@ def test_secret_scan_tells_random_strings_from_words(spark):
     assert scanner.masked(text).count(secret_scan.MASK) == 2
     docs = spark.createDataFrame([(1, None), (2, "password=hunter22")], "doc_id long, text string")
     assert [(r.n_assign, r.spans) for r in secret_scan.find_secrets(docs).orderBy("doc_id").collect()] == [(0, ""), (1, "assign:0:17")]
+
+
+@pytest.mark.parametrize(("n_keys", "copies"), [(1, 1000), (1000, 1)])
+def test_unknown_keys_are_found_however_many_there_are(spark, n_keys, copies):
+    # Made-up credentials: access keys and digests that the patterns know, and keys that they don't.
+    rng = random.Random(8)
+
+    def made_up(characters: str, n: int) -> str:
+        return "".join(rng.choices(characters, k=n))
+
+    known = [f"AKIA{made_up(string.ascii_uppercase + string.digits, 16)} {made_up('0123456789abcdef', 40)}" for _ in range(200)]
+    keys = [made_up(string.ascii_letters + string.digits, 40) for _ in range(n_keys)]
+    words = ["".join(rng.choice("bcdfghjklmnpqrstvwxyz") + rng.choice("aeiou") for _ in range(4)) for _ in range(20_000)]
+    ordinary = [" ".join([*words[i::50], *map(str.capitalize, words[i::50]), "-" * 30, "=-" * 20]) for i in range(50)]
+    texts = known + ordinary + [f"see {key} here" for key in keys * copies]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).filter("spans = 'random:4:44'").count()
+    assert found >= 0.95 * n_keys * copies
+    assert secret_scan.find_secrets(docs).filter("doc_id >= 200 and doc_id < 250 and spans != ''").count() == 0
