@@ -18,8 +18,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that a model of the labelled ones takes for bad."""
-    return quality_classifier.keep_good_documents(docs, read_table(spark, tables_dir, "labels"))
+    """Drop documents that a model of the labelled ones, as they were before any stage, takes for bad."""
+    unfiltered = read_table(spark, tables_dir, "documents")
+    return quality_classifier.keep_good_documents(docs, unfiltered, read_table(spark, tables_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ EPOCHS = 6
 RATE = 0.5
 #: Labelled documents used for training: the first by a hash of their id.
 TRAINING_DOCUMENTS = 3000
-#: Documents scoring below this are rejected: surely bad rather than doubtful.
-REJECT_BELOW = 0.1
+#: Documents scoring below this are taken for bad.
+GOOD_FROM = 0.5
 
 
 @dataclass(frozen=True)
@@ -150,10 +150,14 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", name: str = "
     return docs.withColumn(name, score(F.coalesce(F.col(text), F.lit(""))))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the model doesn't reject, with their own columns only."""
-    scored = score_texts(docs, train(docs, labels), name="__score")
-    return scored.filter(F.col("__score") >= REJECT_BELOW).drop("__score")
+def keep_good_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the model takes for good, with their own columns only.
+
+    The model learns from the texts of ``labelled``. These should be unfiltered:
+    ``docs`` may have lost the bad examples to earlier steps.
+    """
+    scored = score_texts(docs, train(labelled, labels), name="__score")
+    return scored.filter(F.col("__score") >= GOOD_FROM).drop("__score")
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,5 +165,5 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = train(docs, read_table(spark, tables_dir, "labels"))
     return score_texts(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )

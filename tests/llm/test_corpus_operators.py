@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (
     chat,
     components,
@@ -243,6 +244,16 @@ def test_classifier_learns_from_labelled_texts(spark):
     assert quality_classifier.train(docs.limit(0), docs.limit(0)).score("x") == pytest.approx(0.5, abs=0.05)
 
 
+def test_bad_documents_are_dropped_after_the_labelled_ones_are_gone(spark, tmp_path):
+    rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).upper(), i % 2) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    docs.drop("text").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.drop("quality").write.parquet(f"{tmp_path}/documents.parquet")
+    left = [(i, text) for i, text, good in rows if good] + [(1000 + i, prose(1000 + i, 60).upper()) for i in range(20)]
+    kept = corpus_pipeline.apply_quality_classifier(spark, spark.createDataFrame(left, "doc_id long, text string"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {i for i, _ in left if i < 1000}
+
+
 def test_secret_scan_tells_random_strings_from_words(spark):
     # Made-up credentials.
     rng = random.Random(3)
