@@ -1,7 +1,8 @@
 """Document fingerprints that reveal how much two versions differ: invertible Bloom lookup sketches.
 
-A text is broken into paragraphs, long ones at their sentence ends, and every
-distinct paragraph is hashed into three cells of a table. Subtracting two
+A text is broken into paragraphs, these at their sentence ends, and what is still
+long after words that its own content picks, so that an edit only changes the
+pieces around it. Every distinct piece is hashed into three cells of a table. Subtracting two
 tables cancels what the versions share; what remains is peeled into the digests
 of the paragraphs that differ. Versions whose tables can't be peeled are
 compared again with larger ones.
@@ -18,9 +19,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import store
+from tessera.llm.common import bind, store
 
 PARAGRAPH_ENDS = r"\n+|(?<=[.!?]) +"
+#: Pieces of more characters are cut further, on average after every CUT_EVERY words.
+LONG_PIECE = 100
+CUT_EVERY = 8
 #: Every digest has one cell in each of three rows. The first tables have rows of this many cells.
 ROWS = 3
 ROW_CELLS = 8
@@ -32,10 +36,33 @@ PASSES = 3
 TALLY = -1
 
 
+def piece_digests(paragraph: Column) -> Column:
+    """64-bit hashes of the pieces of a long paragraph, cut after words whose hash falls in a fixed class.
+
+    Words that are long themselves, as in scripts without spaces, are taken as single characters.
+    """
+    words = F.flatten(
+        F.transform(F.split(paragraph, " +"), lambda w: F.when(F.length(w) > LONG_PIECE, F.split(w, "")).otherwise(F.array(w)))
+    )
+
+    def cut(w: Column) -> Column:
+        last = F.size(w)
+        ends = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (F.pmod(F.xxhash64(F.get(w, i - 1)), F.lit(CUT_EVERY)) == 0))
+        return bind(
+            ends,
+            lambda e: F.transform(
+                e, lambda end, k: bind(F.coalesce(F.get(e, k - 1), F.lit(0)), lambda start: F.xxhash64(F.slice(w, start + 1, end - start)))
+            ),
+        )
+
+    return bind(words, cut)
+
+
 def paragraph_digests(text: Column) -> Column:
-    """64-bit hashes of a text's distinct paragraphs, an empty array for null or blank text."""
+    """64-bit hashes of a text's distinct paragraphs or their pieces, an empty array for null or blank text."""
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_ENDS), lambda p: p != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    digests = F.transform(parts, lambda p: F.when(F.length(p) > LONG_PIECE, piece_digests(p)).otherwise(F.array(F.xxhash64(p))))
+    return F.array_distinct(F.flatten(digests))
 
 
 def checksum(digest: Column) -> Column:

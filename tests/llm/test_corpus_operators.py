@@ -165,6 +165,15 @@ def test_versions_of_odd_texts_are_compared(spark):
     assert marks[1] == ("0", "0") and marks[2][0] == marks[2][1] and marks[None][0] != marks[None][1]
 
 
+@pytest.mark.parametrize("space", [" ", ""])
+def test_versions_without_sentence_ends_are_alike(spark, space):
+    text, other = (prose(seed, 300).replace(" ", space) for seed in (1, 2))
+    edited = text[: len(text) * 2 // 3] + other[: len(text) // 3]
+    df = spark.createDataFrame([(1, text, edited, other)], "doc_id long, text string, edited string, next string")
+    row = fingerprints.compare_versions(df).first()
+    assert row.near_edited > row.near_next + 0.2
+
+
 def test_chat_mask_covers_exactly_the_assistant(spark):
     # Made-up turns, some with the template's own marks.
     turns = [(1, 0, "user", "hi <|end|>"), (1, 1, "assistant", "<\\|says|> é🙂\n"), (1, 2, None, None), (1, 2, "assistant", " ok ")]
