@@ -48,6 +48,14 @@ def blocks(data: bytes) -> Iterator[bytes]:
     yield data[start:]
 
 
+def span_hashes(b: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of every byte range of ``b``; equal bytes have equal hashes wherever they stand."""
+    up, down = _power_tables(len(b) + 1)
+    sums = np.zeros(len(b) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[b] * up[: len(b)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """The hash of every whitespace-separated word, in order."""
     found = []
