@@ -10,7 +10,7 @@ beyond the limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import materialize
@@ -20,8 +20,11 @@ from tessera.session import materialize
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else a shuffled join.
+def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else a shuffled join.
+
+    Rows of very different sizes are measured by ``weight`` instead, whose sum
+    must not exceed the limit.
 
     ``df`` is written to the checkpoint folder first, so the join that follows
     reads the counted rows instead of computing them again. Unlike a cached
@@ -29,4 +32,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     to this call alone: files delivered since an earlier call are seen.
     """
     written = materialize(df)
-    return F.broadcast(written) if written.limit(max_rows + 1).count() <= max_rows else written
+    if weight is None:
+        size = written.limit(limit + 1).count()
+    else:
+        size = written.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(written) if size <= limit else written

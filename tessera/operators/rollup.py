@@ -110,22 +110,30 @@ def annual_tiles_frame(typed: DataFrame, pop: DataFrame, zoom: int = POPULATION_
     )
 
 
-def zoom_pyramid(typed: DataFrame, pop: DataFrame, zooms: Sequence[int] = (9, 10, 11, 12, 13)) -> DataFrame:
-    """Annual tiles at several zoom levels in one pass.
+def speed_pyramid(typed: DataFrame, zooms: Sequence[int]) -> DataFrame:
+    """Annual tiles at several zoom levels, without population.
 
     The rows are rolled up once to the finest requested zoom; coarser levels
     are derived from those partial sums (sums of sums), so the raw rows are
-    shuffled once. Population is rolled up to each zoom the same way.
+    shuffled once.
     """
+    rows = typed.where(F.col("quadkey").isNotNull()).withColumn("quadkey", parent_tile("quadkey", max(zooms)))
+    base = rows.groupBy("quadkey", "year", "d_type").agg(*weighted_sum_columns())
+    spread = base.select("*", _levels(zooms)).withColumn("quadkey", F.expr("substring(quadkey, 1, zoom)"))
+    return finish_means(spread.groupBy("zoom", "quadkey", "year", "d_type").agg(*merge_sum_columns()))
+
+
+def _levels(zooms: Sequence[int]) -> Column:
+    return F.explode(F.array(*[F.lit(z) for z in zooms])).alias("zoom")
+
+
+def zoom_pyramid(typed: DataFrame, pop: DataFrame, zooms: Sequence[int] = (9, 10, 11, 12, 13)) -> DataFrame:
+    """Annual tiles at several zoom levels in one pass, each with population rolled up to the same zoom."""
     zooms = sorted(set(zooms))
     finest = zooms[-1]
     if finest > POPULATION_ZOOM:
         raise ValueError(f"zoom {finest} is finer than the population grid (zoom {POPULATION_ZOOM})")
-    rows = typed.where(F.col("quadkey").isNotNull()).withColumn("quadkey", parent_tile("quadkey", finest))
-    base = rows.groupBy("quadkey", "year", "d_type").agg(*weighted_sum_columns())
-    levels = F.explode(F.array(*[F.lit(z) for z in zooms])).alias("zoom")
-    spread = base.select("*", levels).withColumn("quadkey", F.expr("substring(quadkey, 1, zoom)"))
-    merged = finish_means(spread.groupBy("zoom", "quadkey", "year", "d_type").agg(*merge_sum_columns()))
+    merged, levels = speed_pyramid(typed, zooms), _levels(zooms)
     pop_levels = (
         pop.where(F.col("pop_2020").isNotNull())
         .groupBy(parent_tile("quadkey", finest).alias("quadkey"))

@@ -37,6 +37,9 @@ from tessera.operators.joins import broadcast_if_small
 
 DEFAULT_BAND_HEIGHT = 0.1
 
+#: Largest band table that is broadcast, in polygon edges (about 40 bytes each).
+MAX_BROADCAST_EDGES = 4_000_000
+
 
 def _closed_ring(ring: Column) -> Column:
     """The ring with its first vertex appended when it is not already closed."""
@@ -150,7 +153,7 @@ def _band_side(boundaries: DataFrame, band_height: float, carry: tuple[str, ...]
         F.col("min_y").alias("_min_y"),
         F.col("max_y").alias("_max_y"),
     )
-    return broadcast_if_small(bands)
+    return broadcast_if_small(bands, MAX_BROADCAST_EDGES, F.expr("aggregate(_rings, 0L, (n, r) -> n + size(r.edges))"))
 
 
 def _with_band(points: DataFrame, lon: str, lat: str, band_height: float) -> DataFrame:
@@ -274,10 +277,18 @@ def locate_tile_rows(
     band_height: float = DEFAULT_BAND_HEIGHT,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Every row of ``tiles`` with each feature containing its quadkey's anchor point."""
-    pts = with_tile_point(tiles, anchor)
-    out = assign_points(pts, boundaries, band_height, "_tile_lon", "_tile_lat", carry)
-    return out.drop("_tile_lon", "_tile_lat")
+    """Every row of ``tiles`` with each feature containing its quadkey's anchor point.
+
+    The rows of a tile (one per period and network type) are gathered first,
+    so that each tile is tested once, however many periods it has; ``tiles``
+    must not hold more than a few rows for each period. Rows without a
+    quadkey drop out.
+    """
+    others = [c for c in tiles.columns if c != "quadkey"]
+    nested = tiles.where(F.col("quadkey").isNotNull()).groupBy("quadkey").agg(F.collect_list(F.struct(*others)).alias("_of_tile"))
+    located = assign_points(with_tile_point(nested, anchor), boundaries, band_height, "_tile_lon", "_tile_lat", carry)
+    rows = located.select("quadkey", "feature_id", *carry, F.explode("_of_tile").alias("_row"))
+    return rows.select(*[F.col("quadkey") if c == "quadkey" else F.col(f"_row.{c}") for c in tiles.columns], "feature_id", *carry)
 
 
 def geometry_stats(boundaries: DataFrame) -> DataFrame:
