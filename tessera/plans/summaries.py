@@ -55,8 +55,11 @@ def build_country_summary(
     years: Iterable[int] = deliveries.DEFAULT_YEARS,
     d_types: Iterable[str] = deliveries.DEFAULT_TYPES,
 ) -> DataFrame:
-    """The summary of the chosen years and network types. Annual tiles are built and written, the summary is computed from them and
-    written as one CSV file with a header; the CSV is read back and returned."""
+    """The summary of the chosen years and network types.
+
+    Annual tiles are built and written, the summary is computed from them and
+    written as one CSV file with a header; the CSV is read back and returned.
+    """
     folder = run_folder(spark, "country_summary")
     annual = tile_jobs.build_annual_tiles(spark, tables_dir, f"{folder}/annual_tiles", years, d_types)
     summary = country_summary_frame(annual, tables.boundaries(spark, tables_dir), anchor)
@@ -73,10 +76,42 @@ def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_summary_center_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country summary with each tile placed at its centre instead of its north-west
     corner, so fewer coastal and border tiles are lost."""
-    annual = tile_jobs.annual_tiles_table(spark, tables_dir)
+    annual = tile_jobs.annual_tiles_table(spark, tables_dir, deliveries.DEFAULT_YEARS)
     return country_summary_frame(annual, tables.boundaries(spark, tables_dir), "center")
 
 
+def update_country_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    out_path: str,
+    years: Iterable[int],
+    d_types: Iterable[str],
+) -> DataFrame:
+    """The published summary with the chosen years and network types computed anew from raw tiles.
+
+    Published rows of other periods stay exactly as they are. Only the
+    deliveries of the chosen periods are read. The updated summary is written
+    to ``out_path`` as one CSV file with a header and read back, with
+    ``recomputed`` telling the two kinds of rows apart.
+    """
+    years, d_types = [int(y) for y in years], list(d_types)
+    if unknown := set(d_types) - set(deliveries.DEFAULT_TYPES):
+        raise ValueError(f"unknown network type: {', '.join(sorted(unknown))}")
+    chosen = F.col("year").isin(years) & F.col("d_type").isin(d_types)
+    annual = tile_jobs.annual_tiles_table(spark, tables_dir, years, d_types)
+    built = country_summary_frame(annual, tables.boundaries(spark, tables_dir))
+    # A row without a year or type is of no chosen period.
+    kept = tables.speed_summary(spark, tables_dir).where(~F.coalesce(chosen, F.lit(False)))
+    files.write_summary_csv(kept.select(*SUMMARY_COLUMNS).unionByName(built), out_path)
+    return files.read_summary_csv(spark, out_path).withColumn("recomputed", F.coalesce(chosen, F.lit(False)))
+
+
+def country_summary_year_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published country summary with mobile internet in 2023 and 2024 recomputed from raw tiles."""
+    path = f"{run_folder(spark, 'country_summary_year_update')}/summary_csv"
+    return update_country_summary(spark, tables_dir, path, (2023, 2024), ("mobile",))
+
+
 def country_upload_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, year and type: test-weighted upload speed and latency, summed devices."""
     annual = tile_jobs.annual_tiles_table(spark, tables_dir)
@@ -255,7 +290,7 @@ def country_population_coverage(spark: SparkSession, tables_dir: str) -> DataFra
 
 def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary recomputed from tiles against the published summary, row by row."""
-    annual = tile_jobs.annual_tiles_table(spark, tables_dir)
+    annual = tile_jobs.annual_tiles_table(spark, tables_dir, deliveries.DEFAULT_YEARS)
     built = country_summary_frame(annual, tables.boundaries(spark, tables_dir)).select(
         "country",
         "year",

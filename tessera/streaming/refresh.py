@@ -217,16 +217,24 @@ def run_summary_refresh(
     summary_path: str,
     csv_path: str,
     max_files_per_trigger: int | None = None,
+    years: Iterable[int] = deliveries.DEFAULT_YEARS,
 ) -> None:
     """Keep annual tiles, the per-slice summary table and the summary CSV current.
 
     After each batch, only the rebuilt (year, d_type) slices are recomputed
     from their annual partitions; the CSV is then rewritten from the summary
-    table, which holds one row per country, year and type.
+    table, which holds one row per country, year and type. The summary covers
+    ``years``, the annual tiles all delivered ones; a batch without any of
+    these years leaves the summary as it is.
     """
     from tessera.plans.summaries import country_summary_frame
 
+    years = set(years)
+
     def on_rebuilt(touched: list[tuple[str, int]]) -> None:
+        touched = [(d_type, year) for d_type, year in touched if year in years]
+        if not touched:
+            return
         annual = files.scan_annual_tiles(spark, annual_path).where(_period_filter(touched))
         summary = materialize(country_summary_frame(annual, boundaries))
         (
