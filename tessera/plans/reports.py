@@ -9,6 +9,9 @@ charts. Each job takes ``(spark, tables_dir)`` and reads ``speed_summary`` and
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,17 +29,23 @@ from tessera.operators.binning import (
 from tessera.operators.ranking import average_rank, minmax_shade, ordinal_rank, rank_change, share_of_max
 from tessera.operators.slices import (
     SLICE,
+    WORLD,
+    attach_regions,
     feature_period_grid,
     feature_scopes,
     filter_countries,
     filter_min_sample,
+    filter_period,
     mask_low_sample,
     matched_slices,
     outer_slices,
     select_metric,
+    sort_by_speed,
+    sort_by_year_speed,
     top_n,
 )
-from tessera.sources import tables
+from tessera.session import run_folder
+from tessera.sources import deliveries, geojson, tables
 
 METRICS = {"unweighted": "avg_d_mbps", "weighted": "avg_d_mbps_w"}
 
@@ -181,7 +190,11 @@ def map_breaks_frame(values: DataFrame) -> DataFrame:
 def map_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature in every slice and weighting with one of nine quantile classes and a
     popup label ('45.3 Mbps' or 'No Data')."""
-    values = map_values(*_inputs(spark, tables_dir))
+    return map_classes_frame(*_inputs(spark, tables_dir))
+
+
+def map_classes_frame(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
+    values = map_values(summary, boundaries)
     breaks = map_breaks_frame(values)
     joined = values.join(breaks, [*SLICE, "metric"], "left")
     return joined.select(
@@ -330,3 +343,131 @@ def region_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("rank_mbps_w") - F.col("rank_mbps")).cast("int").alias("rank_shift"),
         "k_tests",
     )
+
+
+@dataclass(frozen=True)
+class Report:
+    """The three panels of one report request, each with all its columns."""
+
+    table: DataFrame
+    trend: DataFrame
+    map: DataFrame
+
+
+def report(
+    summary: DataFrame,
+    boundaries: DataFrame,
+    year: int,
+    d_type: str,
+    region: str = WORLD,
+    weighted: bool = False,
+    countries: Iterable[str] | None = None,
+    top: int | None = None,
+) -> Report:
+    """Ranking table, trend and map classes for one choice of year, network type, region and weighting.
+
+    Every panel has the rows that the full report has for this choice. Only the
+    trend depends on ``countries`` (by default the region's first five), and
+    it ranks them among themselves. ``top`` cuts the table by its unweighted rank.
+    """
+    if d_type not in deliveries.DEFAULT_TYPES:
+        raise ValueError(f"unknown network type: {d_type}")
+    metric = "weighted" if weighted else "unweighted"
+    column = METRICS[metric]
+    in_scope = F.col("scope") == region
+    table = filter_period(ranking_frame(summary, boundaries).where(in_scope), year, d_type)
+    if countries is None:
+        chosen = default_countries_frame(boundaries).where(in_scope)
+    else:
+        chosen = boundaries.sparkSession.createDataFrame([(c,) for c in set(countries)], "country string")
+    classes = filter_period(map_classes_frame(summary, boundaries).where(in_scope & (F.col("metric") == metric)), year, d_type)
+    return Report(
+        table=sort_by_speed(table if top is None else top_n(table, top), column),
+        trend=sort_by_year_speed(trend_for_countries(summary, chosen, d_type, column), "speed"),
+        map=classes,
+    )
+
+
+def report_rows(
+    summary: DataFrame,
+    boundaries: DataFrame,
+    year: int,
+    d_type: str,
+    region: str = WORLD,
+    weighted: bool = False,
+    countries: Iterable[str] | None = None,
+    top: int | None = None,
+) -> DataFrame:
+    """The panels of :func:`report` in one table, one row per entry.
+
+    ``feature_id`` is the map feature's own, and elsewhere the smallest one of
+    that name in the region.
+    """
+    found = report(summary, boundaries, year, d_type, region, weighted, countries, top)
+    suffix = "_w" if weighted else ""
+    named = feature_scopes(boundaries).where(F.col("scope") == region).groupBy("country").agg(F.min("feature_id").alias("feature_id"))
+    nothing = F.lit(None).cast("int")
+    ranked = found.table.select("country", "year", F.col(f"avg_d_mbps{suffix}").alias("speed"), F.col(f"rank_mbps{suffix}").alias("rank"))
+    trend = found.trend.select("country", "year", "speed", "rank")
+    listed = ranked.withColumn("panel", F.lit("table")).unionByName(trend.withColumn("panel", F.lit("trend")))
+    return (
+        listed.join(named, "country", "left")
+        .select("panel", "country", "feature_id", "year", "speed", "rank", nothing.alias("class"))
+        .unionByName(
+            found.map.select(F.lit("map").alias("panel"), "country", "feature_id", "year", F.col("value").alias("speed"), nothing.alias("rank"), "class")
+        )
+    )
+
+
+def selected_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of mobile internet in the Central Basin in 2023, unweighted, with its default countries."""
+    return report_rows(*_inputs(spark, tables_dir), year=2023, d_type="mobile", region="Central Basin")
+
+
+def income_gaps(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Each country's speed against what countries of similar income reach in its year and network type.
+
+    A straight line is fitted by least squares to the logarithms of speed and
+    of GDP per head. Its sums combine before the shuffle, one row for each year and type.
+    """
+    first = boundaries.groupBy(F.col("name_en").alias("country")).agg(F.min_by(F.struct("gdp_md_est", "pop_est"), "feature_id").alias("_f"))
+    per_head = safe_divide(F.col("_f.gdp_md_est") * 1e6, F.col("_f.pop_est").cast("double"))
+    rows = filter_min_sample(summary).join(first, "country").withColumn("gdp_per_head", per_head).drop("_f")
+    # A logarithm of nothing is null, and such a row leaves the fit.
+    income, speed = (F.when(F.col(c) > 0, F.ln(c)) for c in ("gdp_per_head", "avg_d_mbps_w"))
+    fitted = income.isNotNull() & speed.isNotNull()
+    x = F.when(fitted, income)
+    lines = rows.groupBy("year", "d_type").agg(
+        F.regr_slope(speed, income).alias("_slope"),
+        F.avg(F.when(fitted, speed)).alias("_speed"),
+        F.avg(x).alias("_income"),
+        ((F.count(x) >= 3) & (F.min(x) < F.max(x))).alias("_holds"),
+    )
+    expected = F.when(F.col("_holds"), F.exp(F.col("_speed") + F.col("_slope") * (income - F.col("_income"))))
+    return (
+        rows.join(lines, ["year", "d_type"])
+        .withColumn("expected_mbps", expected)
+        .select(
+            "country",
+            "year",
+            "d_type",
+            "avg_d_mbps_w",
+            "gdp_per_head",
+            "expected_mbps",
+            round_half_even((F.col("avg_d_mbps_w") / F.col("expected_mbps") - 1) * 100).alias("gap_pct"),
+        )
+    )
+
+
+def speed_income_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population-weighted speed of each country against what its income would suggest."""
+    return income_gaps(*_inputs(spark, tables_dir))
+
+
+def map_geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The boundaries with their published speeds, written as one GeoJSON file and read back."""
+    summary, boundaries = _inputs(spark, tables_dir)
+    path = f"{run_folder(spark, 'map_geojson_export')}/map_geojson"
+    rows = attach_regions(boundaries, summary).join(boundaries.select("feature_id", "geometry"), "feature_id")
+    geojson.write_features(rows, path, ["feature_id", *geojson.SPEED_PROPERTIES], order=["feature_id", "year", "d_type"])
+    return geojson.read_features(spark, path, f"feature_id int, {', '.join(f'{c} {t}' for c, t in geojson.SPEED_PROPERTIES.items())}")
