@@ -28,12 +28,18 @@ CUT_EVERY = 8
 #: Every digest has one cell in each of three rows. The first tables have rows of this many cells.
 ROWS = 3
 ROW_CELLS = 8
-#: Larger tables have rows of so many cells for each digest of the two versions, one after the other.
+#: Tables that compare two versions have rows of CELLS_EACH cells for each digest that is expected to differ.
+#: Where that doesn't suffice, rows of LARGER cells for each digest of both follow, one after the other.
+CELLS_EACH = 1.0
 LARGER = (4, 32, 256)
+#: The number of differing digests is estimated from those of one class of SAMPLED.
+SAMPLED = 4
 #: Passes over a table before it counts as too full.
-PASSES = 3
+PASSES = 5
 #: The place of the row that counts the digests taken out of a table.
 TALLY = -1
+#: Digests compared in one task, whose tables have to fit into its memory.
+TASK_DIGESTS = 400_000
 
 
 def piece_digests(paragraph: Column) -> Column:
@@ -143,23 +149,34 @@ def count_differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
     return table.groupBy(*keys).agg(F.when(~F.max(in_use()), taken_out).alias("differing"))
 
 
+def expected_difference(own: Column, other: Column) -> Column:
+    """How many digests two sets don't share, estimated from a fixed class of them, with two standard errors on top."""
+    mine, theirs = (F.filter(digests, lambda d: F.pmod(d, F.lit(SAMPLED)) == 0) for digests in (own, other))
+    seen = SAMPLED * (F.size(F.array_except(mine, theirs)) + F.size(F.array_except(theirs, mine)))
+    return seen + 2 * F.sqrt((SAMPLED - 1) * F.greatest(seen, F.lit(SAMPLED)))
+
+
 def differing_digests(sets: DataFrame, own: str, others: list[str]) -> DataFrame:
     """Compare the set ``own`` of every row with each of ``others``: id, version, total and differing.
 
     ``version`` names the other set, ``total`` counts the digests of both sides
-    and ``differing`` those that only one side holds. Pairs whose table is too full
-    to be peeled get a larger one, and those that even the largest can't tell
-    apart have their digests compared one by one.
+    and ``differing`` those that only one side holds. Tables are sized by the
+    difference to expect. Pairs whose table is too full to be peeled get a larger
+    one, and those that even the largest can't tell apart have their digests
+    compared one by one.
     """
     keys = ["id", "version", "total"]
+    held = sets.agg(F.sum(sum(F.size(name) for name in [own, *others]))).first()[0] or 0
+    tasks = 1 + held // TASK_DIGESTS
 
     def paired(rows: DataFrame) -> DataFrame:
         other = F.coalesce(*[F.when(F.col("version") == name, F.col(name)) for name in others])
         return rows.select("id", "version", F.col(own).alias("own"), other.alias("other")).withColumn("total", F.size("own") + F.size("other"))
 
-    left = paired(sets.repartition("id").withColumn("version", F.explode(F.array(*map(F.lit, others)))))
+    left = paired(sets.repartition(tasks, "id").withColumn("version", F.explode(F.array(*map(F.lit, others)))))
     done = [left.filter("total = 0").select(*keys, F.lit(0).cast("long").alias("differing"))]
-    for width in (F.lit(ROW_CELLS), *[F.col("total") * times for times in LARGER]):
+    expected = F.ceil(CELLS_EACH * expected_difference(F.col("own"), F.col("other")))
+    for width in (expected, *[F.col("total") * times for times in LARGER]):
         counted = store(count_differing(left.withColumn("width", width.cast("long")), [*keys, "width"]).drop("width"), "peeled-sketches")
         done.append(counted.filter("differing is not null"))
         failed = counted.filter("differing is null").select("id", "version")

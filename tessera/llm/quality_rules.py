@@ -4,7 +4,8 @@ A document is measured once; mergeable quantile sketches of the measures are
 built per (language, source) and merged upwards, so that a small source falls
 back on its language and a small language on the whole corpus. A document is
 rejected when a measure lies far outside what is usual among its peers. A source
-full of junk doesn't make junk usual: its language and the corpus bound it.
+full of junk doesn't make junk usual: its language and the corpus bound it, unless
+hardly any of its documents keeps to their bounds.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ SLACK = {"symbol_share": 0.01, "dup_line_share": 0.5, "repeat_share": 0.3, "word
 # upper one. Neither is junk as long as less than a third of the documents are.
 LOWER, UPPER = 0.35, 0.5
 FENCE = 12.0
+# Where even this share of a source lies above the fence of its language or of all documents,
+# such values are its nature, not junk, and it is judged by itself.
+CLEANEST = 0.1
 # Usual values of these depend on the script, so other languages don't bound them.
 OF_LANGUAGE = {"word_length"}
 SKETCH_K = 800
@@ -134,10 +138,10 @@ def peer_fences(measured: DataFrame) -> DataFrame:
     """One row per (lang, source): the largest usual value of every measure.
 
     The fence lies FENCE times the distance between the quantiles LOWER and
-    UPPER above the latter, plus the measure's slack. A group never has a looser
-    fence than its language or all documents, so one that is mostly junk is
-    judged by them. Groups and languages of fewer than MIN_PEERS documents have
-    no fences of their own.
+    UPPER above the latter, plus the measure's slack. The language and all
+    documents bound the fence of a group, so that one with much junk is judged by
+    them; but not if even its CLEANEST documents lie beyond. Groups and languages of
+    fewer than MIN_PEERS documents have no fences of their own.
     """
     sketches = [F.kll_sketch_agg_double(value, F.lit(SKETCH_K)).alias(name) for name, value in shares(F.col("__m")).items()]
     groups = measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *sketches)
@@ -154,14 +158,16 @@ def peer_fences(measured: DataFrame) -> DataFrame:
 
         return peers.select(*keys, F.struct(*[fence(name) for name in SLACK]).alias("fence"))
 
-    own = fences(groups.filter(F.col("n") >= MIN_PEERS), "lang", "source").withColumnRenamed("fence", "own")
+    least = F.struct(*[F.kll_sketch_get_quantile_double(name, F.lit(CLEANEST)).alias(name) for name in SLACK]).alias("least")
+    large = groups.filter(F.col("n") >= MIN_PEERS).withColumn("least", least)
+    own = fences(large, "lang", "source", "least").withColumnRenamed("fence", "own")
     by_lang = fences(langs.filter(F.col("n") >= MIN_PEERS), "lang").withColumnRenamed("fence", "by_lang")
     keys = groups.select("lang", "source").alias("k")
 
     def strictest(name: str) -> Column:
-        own_or_lang = F.least(F.col(f"own.{name}"), F.col(f"by_lang.{name}"))
-        overall = F.col(f"fence.{name}")
-        return (F.coalesce(own_or_lang, overall) if name in OF_LANGUAGE else F.least(own_or_lang, overall)).alias(name)
+        own, by_lang, overall = (F.col(f"{of}.{name}") for of in ("own", "by_lang", "fence"))
+        bound = F.coalesce(by_lang, overall) if name in OF_LANGUAGE else F.least(by_lang, overall)
+        return F.when(F.col(f"least.{name}") > bound, own).otherwise(F.least(own, bound)).alias(name)
 
     return (
         keys.join(own.alias("o"), _same_group("k", "o", "lang", "source"), "left")

@@ -1,8 +1,8 @@
 """Find credentials in text: fixed patterns, and random-looking strings by two character Markov models.
 
-One model learns how characters follow each other in known random strings (the
-values that the patterns found in the corpus), the other how they do in the
-ordinary words of all documents. A long run of identifier characters is
+One model learns how characters follow each other in random strings: made-up ones
+over the alphabets that keys are written in, and the values that the patterns found
+in the corpus. The other learns it from the ordinary words of all documents. A long run of identifier characters is
 reported when the first explains it better than the second by a clear margin.
 Ordinary words are those too short to be reported, each counted once, so that
 unknown keys don't pass for ordinary however many there are.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,15 @@ MARGIN = 1.0
 #: Runs of fewer different characters are drawn lines or fillers, not keys.
 MIN_CHARACTERS = 6
 MASK = "[SECRET]"
+#: Alphabets of random keys, and how many made-up strings of each the random model learns from.
+ALPHABETS = [
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "-_",
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+]
+SAMPLES, SAMPLE_LENGTH = 5000, 40
 
 Span = tuple[int, int, int]  # start, index in KINDS, end
 
@@ -65,6 +75,13 @@ def pair_counts(texts: list[str]) -> np.ndarray:
     return counts
 
 
+def random_strings(seed: int = 7) -> list[str]:
+    """Labelled samples of random keys, the same in every run."""
+    rng = np.random.default_rng(seed)
+    drawn = [np.array(list(letters))[rng.integers(len(letters), size=(SAMPLES, SAMPLE_LENGTH))] for letters in ALPHABETS]
+    return ["".join(key) for keys in drawn for key in keys]
+
+
 @dataclass(frozen=True)
 class Scanner:
     """Log-odds of every character pair: random string against ordinary word."""
@@ -109,7 +126,7 @@ class Scanner:
 
 
 def train(docs: DataFrame) -> Scanner:
-    """Fit both models on all documents: pattern matches are labelled random, short words ordinary.
+    """Fit both models: made-up keys and pattern matches are labelled random, the short words of all documents ordinary.
 
     Every distinct string counts once. Every task adds up its pair counts, so
     at most 2 x 128 x 128 sums per task are merged and 128 x 128 reach the driver.
@@ -145,8 +162,8 @@ def train(docs: DataFrame) -> Scanner:
         .agg(F.sum("random").alias("random"), F.sum("ordinary").alias("ordinary"))
         .toArrow()
     )
-    random, ordinary = np.zeros(1 << 14), np.zeros(1 << 14)
-    random[sums["pair"].to_numpy()] = sums["random"].to_numpy()
+    random, ordinary = pair_counts([" ".join(random_strings())]), np.zeros(1 << 14)
+    random[sums["pair"].to_numpy()] += sums["random"].to_numpy()
     ordinary[sums["pair"].to_numpy()] = sums["ordinary"].to_numpy()
     return Scanner.of(random, ordinary)
 

@@ -24,6 +24,8 @@ from tessera.session import run_folder
 
 FRAME_BYTES = 1 << 20
 MIN_REVISIT_BYTES = 100
+#: Bytes of records that one task reads back.
+READ_BYTES = 32 << 20
 # Magic numbers of the seekable format: a skippable frame holds the table, a footer closes it.
 SKIPPABLE_FRAME, SEEK_TABLE = 0x184D2A5E, 0x8F92EAB1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -186,7 +188,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
-    """The fields of every indexed record, read from the bundles in ``folder``."""
+    """The fields of every indexed record, read from the bundles in ``folder`` by tasks of READ_BYTES each."""
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
@@ -211,7 +214,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
         }
     )
     return (
-        index.repartition("bundle", "frame")
+        index.repartition(tasks, "bundle", "frame")
         .sortWithinPartitions("bundle", "frame", "offset")
         .mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
     )

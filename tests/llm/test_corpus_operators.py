@@ -95,6 +95,14 @@ def test_junk_is_rejected_however_much_a_source_has(spark, junk_share):
     assert {r.doc_id for r in kept.collect()} == {i for i, text, *_ in rows if "#" not in text}
 
 
+def test_symbols_are_usual_where_a_whole_source_has_them(spark):
+    rows = [(i, prose(i, 60), "en", "prose", "") for i in range(600)]
+    rows += [(i, " ".join(f"<{w}>" if k % 5 else w for k, w in enumerate(prose(i, 60).split())), "en", "markup", "") for i in range(600, 900)]
+    rows.append((900, prose(900, 60).replace(" ", " <> "), "en", "prose", ""))
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, DOCUMENTS))
+    assert {r.doc_id for r in kept.collect()} == set(range(900))
+
+
 def test_long_words_are_usual_in_their_language(spark):
     rows = [(i, prose(i, 60), "en", "s", "") for i in range(600)]
     rows += [(i, " ".join(w * 5 for w in prose(i, 60).split()), "xx", "s", "") for i in range(600, 900)]
@@ -277,15 +285,15 @@ def test_secret_scan_tells_random_strings_from_words(spark):
     assert [(r.n_assign, r.spans) for r in secret_scan.find_secrets(docs).orderBy("doc_id").collect()] == [(0, ""), (1, "assign:0:17")]
 
 
-@pytest.mark.parametrize(("n_keys", "copies"), [(1, 1000), (1000, 1)])
-def test_unknown_keys_are_found_however_many_there_are(spark, n_keys, copies):
+@pytest.mark.parametrize(("n_keys", "copies", "n_known"), [(1, 1000, 200), (1000, 1, 200), (300, 1, 0)])
+def test_unknown_keys_are_found_however_many_there_are(spark, n_keys, copies, n_known):
     # Made-up credentials: access keys and digests that the patterns know, and keys that they don't.
     rng = random.Random(8)
 
     def made_up(characters: str, n: int) -> str:
         return "".join(rng.choices(characters, k=n))
 
-    known = [f"AKIA{made_up(string.ascii_uppercase + string.digits, 16)} {made_up('0123456789abcdef', 40)}" for _ in range(200)]
+    known = [f"AKIA{made_up(string.ascii_uppercase + string.digits, 16)} {made_up('0123456789abcdef', 40)}" for _ in range(n_known)]
     keys = [made_up(string.ascii_letters + string.digits, 40) for _ in range(n_keys)]
     words = ["".join(rng.choice("bcdfghjklmnpqrstvwxyz") + rng.choice("aeiou") for _ in range(4)) for _ in range(20_000)]
     ordinary = [" ".join([*words[i::50], *map(str.capitalize, words[i::50]), "-" * 30, "=-" * 20]) for i in range(50)]
@@ -293,4 +301,4 @@ def test_unknown_keys_are_found_however_many_there_are(spark, n_keys, copies):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = secret_scan.find_secrets(docs).filter("spans = 'random:4:44'").count()
     assert found >= 0.95 * n_keys * copies
-    assert secret_scan.find_secrets(docs).filter("doc_id >= 200 and doc_id < 250 and spans != ''").count() == 0
+    assert secret_scan.find_secrets(docs).filter(f"doc_id >= {n_known} and doc_id < {n_known + 50} and spans != ''").count() == 0
