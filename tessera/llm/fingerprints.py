@@ -96,18 +96,21 @@ def sketch(digests: DataFrame, keys: list[str]) -> DataFrame:
 
 def in_use() -> Column:
     """Whether a row is a cell that still holds digests."""
-    return (F.col("cell") != TALLY) & ((F.col("count") != 0) | (F.col("digests") != 0) | (F.col("checks") != 0))
+    return (F.col("cell") >= 0) & ((F.col("count") != 0) | (F.col("digests") != 0) | (F.col("checks") != 0))
 
 
-def peel(table: DataFrame, keys: list[str]) -> DataFrame:
-    """One pass: take every digest that is alone in some cell out of all its cells, and add it to the tally."""
+def peel(table: DataFrame, keys: list[str], keep: bool = False) -> DataFrame:
+    """One pass: take every digest that is alone in some cell out of all its cells, and add it to the tally.
+
+    With ``keep``, it gets a row of its own instead, at a place below 0.
+    """
     alone = in_use() & (F.abs("count") == 1) & (F.col("checks") == checksum(F.col("digests")))
     # A digest can be alone in several cells: these are merged, and ``rows`` marks where they were.
     merged = (
         table.withColumn("alone", alone)
         .select(
             *keys,
-            F.when(F.col("alone") | ~in_use(), TALLY).otherwise(F.col("cell")).alias("cell"),
+            F.when(F.col("alone") | (~in_use() & (F.col("cell") >= 0)), TALLY).otherwise(F.col("cell")).alias("cell"),
             F.when(F.col("alone"), F.col("digests")).alias("digest"),
             F.when(F.col("alone"), F.pow(F.lit(2), F.floor(F.col("cell") / F.col("width")))).otherwise(0).cast("int").alias("rows"),
             "count",
@@ -119,6 +122,9 @@ def peel(table: DataFrame, keys: list[str]) -> DataFrame:
     )
     nothing = F.lit(0).cast("long")
     counted = F.struct(F.lit(TALLY).cast("long").alias("cell"), F.lit(1).cast("long").alias("count"), nothing.alias("digests"), nothing.alias("checks"))
+    if keep:
+        place = -2 - F.col("digest").bitwiseAND((1 << 62) - 1)
+        counted = F.struct(place.alias("cell"), F.col("count").alias("count"), F.col("digest").alias("digests"), nothing.alias("checks"))
     taken = [
         F.when(
             F.col("rows").bitwiseAND(1 << row) == 0,
@@ -135,20 +141,42 @@ def peel(table: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def subtract(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """The table of ``own`` less that of ``other`` for every row of ``pairs``."""
+    sides = F.array(
+        F.struct(F.col("own").alias("digests"), F.lit(1).alias("sign")), F.struct(F.col("other").alias("digests"), F.lit(-1).alias("sign"))
+    )
+    digests = pairs.select(*keys, F.explode(sides).alias("side")).select(*keys, "side.sign", F.explode("side.digests").alias("digest"))
+    return sketch(digests, keys)
+
+
 def count_differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and ``differing``: how many digests only one of ``own`` and ``other`` holds, null if the table is too small.
 
     Pairs of two empty sets have no row.
     """
-    sides = F.array(
-        F.struct(F.col("own").alias("digests"), F.lit(1).alias("sign")), F.struct(F.col("other").alias("digests"), F.lit(-1).alias("sign"))
-    )
-    digests = pairs.select(*keys, F.explode(sides).alias("side")).select(*keys, "side.sign", F.explode("side.digests").alias("digest"))
-    table = reduce(lambda left, _: peel(left, keys), range(PASSES), sketch(digests, keys))
+    table = reduce(lambda left, _: peel(left, keys), range(PASSES), subtract(pairs, keys))
     taken_out = F.sum(F.when(F.col("cell") == TALLY, F.col("count")).otherwise(0))
     return table.groupBy(*keys).agg(F.when(~F.max(in_use()), taken_out).alias("differing"))
 
 
+def recover_digests(sets: DataFrame, own: str, other: str) -> DataFrame:
+    """(id, digest, side) of every digest that only one of two sets holds: side 1 for ``own``, -1 for ``other``.
+
+    Tables that can't be peeled are built again with twice as many cells.
+    """
+    pairs = sets.select("id", F.array_distinct(own).alias("own"), F.array_distinct(other).alias("other"))
+    width = F.ceil(CELLS_EACH * expected_difference(F.col("own"), F.col("other")))
+    found, keys = [], ["id", "width"]
+    while True:
+        peeled = store(reduce(lambda left, _: peel(left, keys, keep=True), range(PASSES), subtract(pairs.withColumn("width", width), keys)), "peeled-digests")
+        failed = peeled.filter(in_use()).select("id").distinct()
+        found.append(peeled.filter(F.col("cell") < TALLY).join(failed, "id", "left_anti").select("id", F.col("digests").alias("digest"), F.col("count").cast("int").alias("side")))
+        if failed.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        pairs, width = pairs.join(failed, "id", "left_semi"), 2 * width
+
+
 def expected_difference(own: Column, other: Column) -> Column:
     """How many digests two sets don't share, estimated from a fixed class of them, with two standard errors on top."""
     mine, theirs = (F.filter(digests, lambda d: F.pmod(d, F.lit(SAMPLED)) == 0) for digests in (own, other))

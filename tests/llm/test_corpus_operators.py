@@ -152,6 +152,8 @@ def test_fingerprints_count_all_differences(spark):
     assert found == {
         (i, version): (len(a) + len(other), len(set(a) ^ set(other))) for i, a, b, c in rows for version, other in (("b", b), ("c", c))
     }
+    recovered = {tuple(r) for r in fingerprints.recover_digests(sets, "a", "b").collect()}
+    assert recovered == {(i, d, side) for i, a, b, _ in rows for d, side in [(x, 1) for x in set(a) - set(b)] + [(x, -1) for x in set(b) - set(a)]}
 
 
 def test_versions_of_odd_texts_are_compared(spark):
