@@ -159,18 +159,6 @@ def similar_size(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
 
-def sharing_enough(sets: DataFrame) -> DataFrame:
-    """The doc_ids whose whole sets have as many shingles in common with others as a single partner would need.
-
-    Documents around the same boilerplate share its lists, but not enough for
-    any link. Left in, they would all be paired with each other.
-    """
-    members = sets.select("doc_id", "n", F.explode("shingles").alias("shingle"))
-    common = members.groupBy("shingle").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
-    held = members.join(common, "shingle", "left_semi").groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("shared"))
-    return held.filter(F.col("shared") >= required(F.col("n"))).select("doc_id")
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links) of every row.
 
@@ -208,7 +196,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     split = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("shingle")
     placed = store(placed.join(split, "shingle", "left_semi"), "open-lists")
     open_sets = sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
-    open_sets = store(open_sets.join(store(sharing_enough(open_sets), "sharing-documents"), "doc_id", "left_semi"), "open-sets")
     placed = placed.join(open_sets.select("doc_id", parity("shingles").alias("parity")), "doc_id")
     left, right = (placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component", "parity")]) for s in "ab")
     rest = (

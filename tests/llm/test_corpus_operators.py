@@ -304,14 +304,3 @@ def test_unknown_keys_are_found_however_many_there_are(spark, n_keys, copies, n_
     found = secret_scan.find_secrets(docs).filter("spans = 'random:4:44'").count()
     assert found >= 0.95 * n_keys * copies
     assert secret_scan.find_secrets(docs).filter(f"doc_id >= {n_known} and doc_id < {n_known + 50} and spans != ''").count() == 0
-
-
-def test_shared_boilerplate_leaves_nothing_to_pair(spark):
-    def documents(n: int):
-        rows = [(i, f"{prose(0, 60)} {prose(100 + i, 35)}") for i in range(n)]
-        return spark.createDataFrame([*rows, (n, prose(9, 50)), (n + 1, prose(9, 50) + " more")], "doc_id long, text string")
-
-    sets = near_duplicates.shingle_sets(documents(300))
-    assert {r.doc_id for r in near_duplicates.sharing_enough(sets).collect()} == {300, 301}
-    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents(300)).collect()}
-    assert groups == {i: i for i in range(301)} | {301: 300}
