@@ -6,7 +6,9 @@ is reduced, inside ``foreachBatch``, to partial sums per
 state table under the run's folder, in a folder of its own batch id, so a
 replayed batch overwrites its own output instead of counting twice. The
 partial sums are algebraic: rows of one file version split across batches add
-up to the same totals.
+up to the same totals. Once a year and type has gathered ``MERGE_AFTER`` batches,
+they are merged into one folder without the superseded file versions, so that
+a long-running refresh doesn't read ever more state.
 
 Then only the (year, d_type) partitions whose files gained their current
 version in this batch are rebuilt from the state table: for each file only
@@ -20,6 +22,8 @@ stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,9 @@ from tessera.session import materialize, run_folder
 from tessera.sources import deliveries, files, tables
 
 PARTIAL_KEYS = ("d_type", "year", "source_file", "published_at", "quadkey")
+MERGE_AFTER = 16
+
+Period = tuple[str, int]
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -79,19 +86,96 @@ def batch_partials(batch: DataFrame, zoom: int = POPULATION_ZOOM) -> DataFrame:
     return typed.groupBy(*PARTIAL_KEYS).agg(*weighted_sum_columns())
 
 
-def rebuild_annual(
-    spark: SparkSession, partials_path: str, touched: list[tuple[str, int]], pop: DataFrame, out_path: str
-) -> DataFrame | None:
-    """Rebuild the annual tiles of the ``touched`` (d_type, year) partitions from the state table.
+def _batch_folders(spark: SparkSession, table: str, period: Period) -> dict[int, str]:
+    """The folders that a state table holds for a (d_type, year), by batch id, from one listing."""
+    d_type, year = period
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/d_type={d_type}/year={year}/batch_id=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return {int(f.getPath().getName().partition("=")[2]): f.getPath().toString() for f in found}
+
+
+class PartialSums:
+    """The stored partial sums of a refresh: recent batches, and older ones merged.
+
+    A merged folder bears the id of the last batch in it and holds all that came
+    before, so a reader takes the newest one and the batches after it. Folders
+    that a merge made useless are removed if this object wrote them; those of
+    earlier runs stay, unread.
+    """
+
+    def __init__(self, spark: SparkSession, state_path: str, merge_after: int = MERGE_AFTER):
+        self.spark = spark
+        self.recent, self.merged = f"{state_path}/partials", f"{state_path}/merged"
+        self.merge_after = merge_after
+        self.written: set[tuple[str, Period, int]] = set()
+
+    def _write(self, table: str, sums: DataFrame, batch_id: int) -> list[Period]:
+        """Store ``sums`` under ``batch_id`` and return the (d_type, year) they belong to."""
+        (
+            sums.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("d_type", "year", "batch_id")
+            .parquet(table)
+        )
+        stored = self.spark.read.parquet(table).where(F.col("batch_id") == batch_id)
+        periods = [(r["d_type"], int(r["year"])) for r in stored.select("d_type", "year").distinct().collect()]
+        self.written |= {(table, period, batch_id) for period in periods}
+        return periods
+
+    def add(self, sums: DataFrame, batch_id: int) -> list[Period]:
+        """Store the sums of one batch, over those of an earlier attempt at it; returns its (d_type, year) pairs."""
+        return self._write(self.recent, sums, batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The stored sums of one recent batch."""
+        return self.spark.read.parquet(self.recent).where(F.col("batch_id") == batch_id)
+
+    def _folders(self, period: Period) -> tuple[list[str], list[str]]:
+        """The merged folder and the recent ones that together hold a period."""
+        merged = _batch_folders(self.spark, self.merged, period)
+        last = max(merged, default=-1)
+        recent = _batch_folders(self.spark, self.recent, period)
+        return [merged[last]] if merged else [], [path for batch, path in recent.items() if batch > last]
+
+    def read(self, periods: list[Period]) -> DataFrame:
+        """All sums of the given periods, of which there must be one at least."""
+        folders = [self._folders(period) for period in periods]
+        parts = []
+        for table, paths in ((self.merged, [p for m, _ in folders for p in m]), (self.recent, [p for _, r in folders for p in r])):
+            if paths:
+                parts.append(self.spark.read.option("basePath", table).parquet(*paths))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def current(self, periods: list[Period]) -> DataFrame:
+        """The sums of each file's latest version."""
+        sums = self.read(periods)
+        latest = sums.groupBy("source_file").agg(F.max("published_at").alias("published_at"))
+        return sums.join(broadcast_if_small(latest), ["source_file", "published_at"], "left_semi")
+
+    def merge(self, periods: list[Period], batch_id: int) -> None:
+        """Merge those of ``periods`` that have gathered enough batches, up to ``batch_id``, the newest."""
+        full = [period for period in periods if len(self._folders(period)[1]) >= self.merge_after]
+        if not full:
+            return
+        merged = self.current(full).groupBy(*PARTIAL_KEYS).agg(*merge_sum_columns())
+        self._write(self.merged, merged, batch_id)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.merged).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for table, period, batch in sorted(self.written):
+            if period in full and (table == self.recent or batch < batch_id):
+                fs.delete(path(f"{table}/d_type={period[0]}/year={period[1]}/batch_id={batch}"), True)
+                self.written.discard((table, period, batch))
+
+
+def rebuild_annual(spark: SparkSession, sums: PartialSums, touched: list[Period], pop: DataFrame, out_path: str) -> None:
+    """Rebuild the annual tiles of the ``touched`` (d_type, year) partitions from the stored sums.
 
     A partition left without tiles is emptied.
     """
     if not touched:
-        return None
-    part = spark.read.parquet(partials_path).where(_period_filter(touched))
-    latest = part.groupBy("source_file").agg(F.max("published_at").alias("published_at"))
-    current = part.join(broadcast_if_small(latest), ["source_file", "published_at"], "left_semi")
-    current = current.where(F.col("quadkey").isNotNull())
+        return
+    current = sums.current(touched).where(F.col("quadkey").isNotNull())
     merged = finish_means(current.groupBy("quadkey", "year", "d_type").agg(*merge_sum_columns()))
     annual = merged.join(pop.select("quadkey", "pop_2020"), "quadkey", "left").select(
         "quadkey", *MEASURES, "tests", "devices", "pop_2020", "year", "d_type", F.lit(POPULATION_ZOOM).alias("zoom")
@@ -99,16 +183,15 @@ def rebuild_annual(
     files.write_annual_tiles(annual, out_path)
     emptied = [{"d_type": d_type, "year": year, "zoom": POPULATION_ZOOM} for d_type, year in _without_rows(current, touched)]
     files.empty_partitions(spark, out_path, files.ANNUAL_TILES, emptied)
-    return annual
 
 
-def _without_rows(df: DataFrame, periods: list[tuple[str, int]]) -> list[tuple[str, int]]:
+def _without_rows(df: DataFrame, periods: list[Period]) -> list[Period]:
     """Those (d_type, year) of ``periods`` that have no row in ``df``."""
     filled = {(r["d_type"], r["year"]) for r in df.select("d_type", "year").distinct().collect()}
     return [period for period in periods if period not in filled]
 
 
-def _period_filter(periods: list[tuple[str, int]]):
+def _period_filter(periods: list[Period]):
     """A partition filter on (d_type, year) pairs, so state reads prune to those folders."""
     cond = F.lit(False)
     for d_type, year in periods:
@@ -116,53 +199,49 @@ def _period_filter(periods: list[tuple[str, int]]):
     return cond
 
 
-def touched_partitions(spark: SparkSession, batch_part: DataFrame, partials_path: str) -> list[tuple[str, int]]:
+def touched_partitions(batch: DataFrame, stored: DataFrame) -> list[Period]:
     """(d_type, year) of files whose current version got rows in this batch.
 
     A batch that only brings an older version of a file (published before the
-    version already seen) touches nothing. The result has at most one row per
-    year and type, and the stored state is read only for the periods of this
-    batch.
+    version already ``stored``) touches nothing. The result has at most one row
+    per year and type.
     """
-    batch_versions = batch_part.groupBy("d_type", "year", "source_file").agg(F.max("published_at").alias("_b"))
-    periods = [(r["d_type"], int(r["year"])) for r in batch_versions.select("d_type", "year").distinct().collect()]
-    stored = (
-        spark.read.parquet(partials_path)
-        .where(_period_filter(periods))
-        .groupBy("source_file")
-        .agg(F.max("published_at").alias("_s"))
-    )
-    fresh = batch_versions.join(stored, "source_file", "left").where(
+    batch_versions = batch.groupBy("d_type", "year", "source_file").agg(F.max("published_at").alias("_b"))
+    stored_versions = stored.groupBy("source_file").agg(F.max("published_at").alias("_s"))
+    fresh = batch_versions.join(stored_versions, "source_file", "left").where(
         F.col("_s").isNull() | (F.col("_b") >= F.col("_s"))
     )
     return [(r["d_type"], int(r["year"])) for r in fresh.select("d_type", "year").distinct().collect()]
 
 
 class _AnnualRefresher:
-    """The ``foreachBatch`` body: store partial sums, rebuild the touched partitions."""
-
-    def __init__(self, spark: SparkSession, pop: DataFrame, state_path: str, out_path: str, on_rebuilt=None):
+    """The ``foreachBatch`` body: store partial sums, rebuild the touched partitions, merge old sums."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        pop: DataFrame,
+        sums: PartialSums,
+        out_path: str,
+        on_rebuilt: Callable[[list[Period]], None] | None = None,
+    ):
         self.spark = spark
         self.pop = pop
-        self.partials_path = f"{state_path}/partials"
+        self.sums = sums
         self.out_path = out_path
         self.on_rebuilt = on_rebuilt
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        part = batch_partials(batch).withColumn("batch_id", F.lit(int(batch_id)))
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("d_type", "year", "batch_id")
-            .parquet(self.partials_path)
-        )
-        stored = self.spark.read.parquet(self.partials_path).where(F.col("batch_id") == int(batch_id))
-        touched = touched_partitions(self.spark, stored, self.partials_path)
-        rebuild_annual(self.spark, self.partials_path, touched, self.pop, self.out_path)
+        periods = self.sums.add(batch_partials(batch), batch_id)
+        if not periods:
+            return
+        touched = touched_partitions(self.sums.batch(batch_id), self.sums.read(periods))
+        rebuild_annual(self.spark, self.sums, touched, self.pop, self.out_path)
         if self.on_rebuilt is not None and touched:
             self.on_rebuilt(touched)
+        self.sums.merge(periods, batch_id)
 
 
 def run_annual_refresh(
@@ -172,18 +251,20 @@ def run_annual_refresh(
     state_path: str,
     out_path: str,
     max_files_per_trigger: int | None = None,
-    on_rebuilt=None,
+    on_rebuilt: Callable[[list[Period]], None] | None = None,
+    merge_after: int = MERGE_AFTER,
 ) -> None:
     """Consume every available delivery file once and bring ``out_path`` up to date.
 
     Uses ``trigger(availableNow=True)``: all files present at the start are
     processed (in batches of ``max_files_per_trigger`` files) and the query
     stops. Rerunning with the same ``state_path`` resumes from the checkpoint
-    and reads only files not seen before.
+    and reads only files not seen before. Stored sums are merged whenever a year
+    and type has ``merge_after`` batches of them.
     """
     stream = raw_tile_stream(spark, source_path, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(_AnnualRefresher(spark, pop, state_path, out_path, on_rebuilt))
+        stream.writeStream.foreachBatch(_AnnualRefresher(spark, pop, PartialSums(spark, state_path, merge_after), out_path, on_rebuilt))
         .option("checkpointLocation", f"{state_path}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -231,7 +312,7 @@ def run_summary_refresh(
 
     years = set(years)
 
-    def on_rebuilt(touched: list[tuple[str, int]]) -> None:
+    def on_rebuilt(touched: list[Period]) -> None:
         touched = [(d_type, year) for d_type, year in touched if year in years]
         if not touched:
             return

@@ -151,6 +151,44 @@ def test_late_older_version_rewrites_nothing(spark, data_root, tmp_path):
     _same(_rows(got, key), _rows(annual_tiles_table(spark, tables_dir).select(*got.columns), key))
 
 
+def test_merged_state_equals_batch_and_holds_few_folders(spark, data_root, tmp_path, deliveries_split):
+    tables_dir = os.path.join(data_root, "odd")
+    first, second = deliveries_split
+    src, state, out = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "annual")
+    pop = tables.pop_tiles(spark, tables_dir)
+    for parts, start in ((second, 0), (first, len(second))):
+        _feed(src, parts, start)
+        refresh.run_annual_refresh(spark, src, pop, state, out, max_files_per_trigger=6, merge_after=2)
+    key = ["quadkey", "year", "d_type"]
+    got = files.scan_annual_tiles(spark, out)
+    _same(_rows(got, key), _rows(annual_tiles_table(spark, tables_dir).select(*got.columns), key))
+    sums = refresh.PartialSums(spark, state)
+    periods = [(r["d_type"], r["year"]) for r in got.select("d_type", "year").distinct().collect()]
+    folders = [sums._folders(period) for period in periods]
+    assert any(merged for merged, _ in folders)
+    assert all(len(merged) <= 1 and len(recent) < 2 for merged, recent in folders)
+
+
+def test_replayed_batch_counts_once_before_and_after_a_merge(spark, tmp_path):
+    sums = refresh.PartialSums(spark, str(tmp_path / "state"), merge_after=2)
+    schema = (
+        "d_type string, year int, source_file string, published_at timestamp, quadkey string, "
+        "sum_avg_d_kbps double, sum_avg_u_kbps double, sum_avg_lat_ms double, tests long, devices long"
+    )
+
+    def batch(version, tests):
+        return spark.createDataFrame([("fixed", 2023, "a", datetime(2023, version, 1), "0", 1.0, 1.0, 1.0, tests, 1)], schema)
+
+    def total():
+        return sums.current([("fixed", 2023)]).groupBy().sum("tests").scalar().alias("n")
+
+    for batch_id, version, tests, expected in ((0, 4, 5, 5), (0, 4, 5, 5), (1, 5, 7, 7), (1, 5, 7, 7), (2, 5, 2, 9), (3, 4, 1, 9)):
+        periods = sums.add(batch(version, tests), batch_id)
+        assert spark.range(1).select(total()).first()["n"] == expected
+        sums.merge(periods, batch_id)
+        assert spark.range(1).select(total()).first()["n"] == expected
+
+
 def test_published_files_get_name_and_time_from_the_file(spark, data_root, tmp_path):
     tables_dir = os.path.join(data_root, "sf0.001")
     parts = _version_files(tables.table_path(tables_dir, "speed_tiles"))
