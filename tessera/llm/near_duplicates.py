@@ -33,6 +33,8 @@ PERCENT = 80
 FIRST_MARGIN, SECOND_MARGIN = 5, 30
 #: 64-bit words of a set's parity bits.
 PARITY_WORDS = 16
+#: Documents in a list from which on those without a possible partner are told apart before pairs are made.
+CROWD = 64
 
 
 def required(n: Column) -> Column:
@@ -159,6 +161,20 @@ def similar_size(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
 
+def bystanders(sets: DataFrame) -> DataFrame:
+    """The doc_ids of documents that can't be linked with any other one of ``sets``.
+
+    Documents around the same boilerplate fill its lists, but have too many
+    shingles that no other document has. A document with several texts is a
+    bystander if all of them are.
+    """
+    members = sets.select("digest", F.explode("shingles").alias("shingle"))
+    owners = members.groupBy("shingle").agg(F.count(F.lit(1)).alias("length"), F.min("digest").alias("digest"))
+    alone = owners.filter("length = 1").groupBy("digest").agg(F.count(F.lit(1)).alias("alone"))
+    chance = F.coalesce("alone", F.lit(0)) <= F.col("n") - required(F.col("n"))
+    return sets.select("doc_id", "n", "digest").join(alone, "digest", "left").groupBy("doc_id").agg(F.max(chance).alias("chance")).filter("not chance").select("doc_id")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links) of every row.
 
@@ -193,8 +209,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # ... and then only with those that are not connected to it yet.
     known = groups.select(F.col("node").alias("doc_id"), "component")
     placed = lists.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("shingle")
-    placed = store(placed.join(split, "shingle", "left_semi"), "open-lists")
+    split = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("members"))
+    placed = store(placed.join(split.filter("x < y").select("shingle", "members"), "shingle"), "open-lists")
+    # Linked documents that share a crowded list are both in the crowd, so it alone tells who has a chance.
+    crowd = placed.filter(F.col("members") > CROWD).select("doc_id").distinct()
+    idle = store(bystanders(sets.join(crowd, "doc_id", "left_semi")), "bystanders").withColumn("idle", F.lit(True))
+    placed = placed.join(broadcast_if_bounded(idle), "doc_id", "left").filter((F.col("members") <= CROWD) | F.col("idle").isNull())
     open_sets = sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
     placed = placed.join(open_sets.select("doc_id", parity("shingles").alias("parity")), "doc_id")
     left, right = (placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component", "parity")]) for s in "ab")
