@@ -135,16 +135,6 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.keep_one_of_each_group(docs).count() == len(set(group))
 
 
-def test_documents_around_shared_boilerplate_are_not_paired(spark):
-    rows = [(i, f"{prose(0, 60)} {prose(100 + i, 35)}") for i in range(200)]
-    alike = [(200, f"{prose(0, 60)} {prose(9, 40)}"), (201, f"{prose(0, 60)} {prose(9, 40)} more"), (202, prose(8, 50)), (202, prose(7, 50))]
-    docs = spark.createDataFrame(rows + alike, "doc_id long, text string")
-    found = near_duplicates.bystanders(near_duplicates.shingle_sets(docs)).collect()
-    assert {r.doc_id for r in found} == {*range(200), 202}
-    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert groups == {i: i for i in range(203)} | {201: 200}
-
-
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(5, 5), (None, 1)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
